@@ -17,20 +17,20 @@ from starloom.operators.projection import normalize_columns
 SOURCE_PREFIX = "source_"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]]:
     """(name, full path, is directory) of the entries of ``folder``, by name."""
-    fs, hpath = _fs(spark, folder)
+    fs, hpath = hadoop_path(spark, folder)
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return []
     entries = [(s.getPath().getName(), s.getPath().toString(), bool(s.isDirectory())) for s in fs.listStatus(hpath)]

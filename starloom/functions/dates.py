@@ -43,8 +43,16 @@ def compact_date(c: ColumnOrName) -> Column:
     2051-01-01. Numbers go through bigint so that doubles read from text files
     (``2.0240101E7``) still parse.
     """
-    digits = as_column(c).try_cast("bigint").cast("string")
-    return F.try_to_date(digits, "yyyyMMdd")
+    # Plain integer arithmetic instead of a per-value date-format parse: the
+    # number splits into year, month and day, and make_date only ever sees a
+    # real calendar day (CASE evaluates its value only when the test holds).
+    v = as_column(c).try_cast("bigint")
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    plausible = v.between(10000101, 99991231) & month.between(1, 12) & day.between(1, 31)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
 
 
 def date_literal(value: str | _dt.date) -> Column:

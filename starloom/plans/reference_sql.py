@@ -7,11 +7,13 @@ constants named after the query in upper case.
 from __future__ import annotations
 
 from starloom.plans.gold import reference_sql as gold
+from starloom.plans.jobs import reference_sql as jobs
 from starloom.plans.quality import reference_sql as quality
 from starloom.plans.reports import reference_sql as reports
 from starloom.plans.silver import reference_sql as silver
+from starloom.streaming import reference_sql as streaming
 
-_MODULES = (silver, gold, reports, quality)
+_MODULES = (silver, gold, reports, quality, jobs, streaming)
 
 
 def reference_sql(name: str) -> str:

@@ -91,6 +91,9 @@ def newest_per_key(df: DataFrame, natural_key: str, surrogate: str) -> DataFrame
     The surrogate must be unique.
     """
     others = [c for c in df.columns if c not in (natural_key, surrogate)]
+    if not others:
+        # A plain max keeps a fixed-width buffer, so Spark can use a hash aggregate.
+        return df.groupBy(natural_key).agg(F.max(surrogate).alias(surrogate))
     best = F.max(F.struct(F.col(surrogate), *[F.col(c) for c in others])).alias("_best")
     return df.groupBy(natural_key).agg(best).select(
         natural_key, *[F.col(f"_best.{c}").alias(c) for c in [surrogate, *others]]

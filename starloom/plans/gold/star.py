@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.joins import BROADCAST_ROW_LIMIT, resolve_key, resolve_via
 from starloom.operators.keys import add_surrogate_key
 from starloom.plans.silver.entities import silver_from_extracts
+from starloom.runtime import run_concurrently
 
 # Sort order of each dimension's surrogate key; columns not listed follow.
 CUSTOMER_ORDER = ("customer_id", "created_date")
@@ -88,13 +89,20 @@ def discount_dimension(discount: DataFrame) -> DataFrame:
     )
 
 
+DIMENSION_BUILDERS = {
+    "dim_customers": (customer_dimension, "customers"),
+    "dim_products": (product_dimension, "products"),
+    "dim_salesperson": (salesperson_dimension, "salesperson"),
+    "dim_discount": (discount_dimension, "discount"),
+}
+
+
 def build_dimensions(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "dim_customers": customer_dimension(silver["customers"]),
-        "dim_products": product_dimension(silver["products"]),
-        "dim_salesperson": salesperson_dimension(silver["salesperson"]),
-        "dim_discount": discount_dimension(silver["discount"]),
-    }
+    """The four dimensions; their key assignments run as concurrent jobs."""
+    return run_concurrently(
+        {name: (lambda build=build, entity=entity: build(silver[entity])) for name, (build, entity) in
+         DIMENSION_BUILDERS.items()}
+    )
 
 
 def sales_fact(

@@ -19,6 +19,7 @@ from starloom.plans.gold import star
 from starloom.plans.quality.rules import Today, run_quality_gate
 from starloom.plans.quality.tables import LazyTables, entity_tables
 from starloom.plans.silver.entities import SILVER_ENTITIES, build_silver
+from starloom.runtime import run_concurrently
 from starloom.sources.extracts import available_extracts
 from starloom.sources.files import layer_path, read_sources, read_table, write_parquet
 
@@ -73,11 +74,18 @@ def land_bronze(
     and column_names per landed table.
     """
     at = ingest_ts or _now()
+    landed_tables = {
+        (system, table): stamp(normalize_columns(df), system, at) for (system, table), df in tables.items()
+    }
+    run_concurrently(
+        {
+            f"{system}.{table}": (lambda df=df, target=layer_path(lake, BRONZE, system, table): write_parquet(df, target))
+            for (system, table), df in landed_tables.items()
+        }
+    )
     parts = []
-    for (system, table), df in tables.items():
-        landed = stamp(normalize_columns(df), system, at)
+    for (system, table), landed in landed_tables.items():
         target = layer_path(lake, BRONZE, system, table)
-        write_parquet(landed, target)
         parts.append(
             _written_count(spark, target, source_system=system, table_name=table).withColumn(
                 "column_names", F.array(*[F.lit(c) for c in landed.columns])
@@ -123,11 +131,13 @@ def build_silver_layer(spark: SparkSession, lake: str) -> DataFrame:
     """
     read = bronze_reader(spark, lake)
     entities = build_silver({name: read(*name) for name in BRONZE_TABLES})
-    parts = []
-    for entity in SILVER_ENTITIES:
-        target = layer_path(lake, SILVER, entity)
-        write_parquet(entities[entity], target)
-        parts.append(_written_count(spark, target, entity=entity))
+    run_concurrently(
+        {
+            entity: (lambda df=entities[entity], target=layer_path(lake, SILVER, entity): write_parquet(df, target))
+            for entity in SILVER_ENTITIES
+        }
+    )
+    parts = [_written_count(spark, layer_path(lake, SILVER, entity), entity=entity) for entity in SILVER_ENTITIES]
     return _union(parts).select("entity", F.col("row_count").cast("bigint"))
 
 
@@ -145,11 +155,14 @@ def build_gold_layer(spark: SparkSession, lake: str, versions: str = "all") -> D
     dimension row. Returns table_name and row_count.
     """
     silver = stored_silver(spark, lake)
-    parts = []
-    for name, dim in star.build_dimensions(silver).items():
-        target = layer_path(lake, GOLD, name)
-        write_parquet(dim, target)
-        parts.append(_written_count(spark, target, table_name=name))
+    run_concurrently(
+        {
+            name: (lambda build=build, entity=entity, target=layer_path(lake, GOLD, name):
+                   write_parquet(build(silver[entity]), target))
+            for name, (build, entity) in star.DIMENSION_BUILDERS.items()
+        }
+    )
+    parts = [_written_count(spark, layer_path(lake, GOLD, name), table_name=name) for name in star.DIMENSIONS]
     dims = {name: read_table(spark, lake, GOLD, name) for name in star.DIMENSIONS}
     fact = star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"], versions)
     target = layer_path(lake, GOLD, "fact_sales")

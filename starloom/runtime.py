@@ -10,11 +10,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Independent jobs of one step (the tables of a layer, the dimensions) are
+# submitted together, so small tables do not leave the cluster idle while a
+# large one is written.
+MAX_CONCURRENT_JOBS = 8
+
+T = TypeVar("T")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder, making sure checkpoints can be written.
@@ -47,3 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/starloom-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], T]], max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, T]:
+    """Run independent Spark jobs from several threads and return their results.
+
+    Every task is waited for, so one failure leaves the other tables written;
+    the first failure in ``tasks`` order is then re-raised.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}

@@ -5,14 +5,16 @@ window (which would pull the whole table into one task):
 
 1. range-partition on the order columns plus a tie-breaker, so even a group of
    identical rows holding a third of the table is split over many tasks;
-2. sort within each range, stamp the range id and position, and checkpoint
-   that to the shared folder: range bounds are sampled, so the stamping must
-   be materialised once for counts and keys to agree (and to survive lost
-   executors);
-3. count rows per range (one row per range), turn the counts into running
-   offsets, and broadcast them: their size is bounded by the partition count,
-   not by the data;
-4. key = offset of the range + position within the range + 1.
+2. sort within each range, stamp the range id and position, and write that
+   as a Parquet table in the shared folder (``spark.checkpoint.dir``): range
+   bounds are sampled, so the stamping must be materialised once for counts
+   and keys to agree, and the written table survives lost executors and lets
+   later reads prune columns;
+3. count rows per range: one number per range partition, so what reaches the
+   driver is bounded by the partition count, not by the data; running sums
+   of the counts become per-range offsets;
+4. key = offset of the range + position within the range + 1, a plain
+   projection over the written table (no join, no second pass).
 
 Rows equal in every order column are interchangeable, so the keys are the same
 for the same input however it is partitioned or ordered.
@@ -22,16 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import shared_dir
+from starloom.runtime import new_run_dir
 
 _TIE = "_sk_tie"
 _PART = "_sk_part"
 _POS = "_sk_pos"
-_COUNT = "_sk_count"
-_OFFSET = "_sk_offset"
 # monotonically_increasing_id() puts the partition index above bit 33.
 _POSITION_BITS = 33
 
@@ -54,7 +54,7 @@ def add_surrogate_key(
     listed break ties in their table order. The key is appended as the last
     column; callers reorder with a ``select``.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
     order: list[Column] = [F.col(c).asc_nulls_first() for c in key_order(df, order_by)]
     ties = order + [F.col(_TIE).asc()]
     spread = df.withColumn(_TIE, F.monotonically_increasing_id())
@@ -62,25 +62,22 @@ def add_surrogate_key(
         spread = spread.repartitionByRange(num_partitions, *ties)
     else:
         spread = spread.repartitionByRange(*ties)
-    stamped = (
+    ranges = new_run_dir(spark, f"keys-{key_name}")
+    (
         spread.sortWithinPartitions(*ties)
-        .withColumns(
-            {
-                _PART: F.spark_partition_id(),
-                _POS: F.monotonically_increasing_id(),
-            }
-        )
-        .checkpoint(eager=True)
+        .withColumns({_PART: F.spark_partition_id(), _POS: F.monotonically_increasing_id()})
+        .write.parquet(ranges)
     )
-    counts = stamped.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    stamped = spark.read.parquet(ranges)
+    # One count per range: bounded by the number of partitions, not the data.
+    counts = dict(stamped.groupBy(_PART).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for part in range(max(counts) + 1 if counts else 0):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(0)
     position = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), _POSITION_BITS)
-    return (
-        stamped.join(F.broadcast(offsets), _PART)
-        .withColumn(key_name, (F.col(_OFFSET) + position + F.lit(1)).cast("bigint"))
-        .drop(_TIE, _PART, _POS, _OFFSET)
-    )
+    return stamped.withColumn(key_name, (offset + position + F.lit(1)).cast("bigint")).drop(_TIE, _PART, _POS)
 
 
 def newest_per_key(df: DataFrame, natural_key: str, surrogate: str) -> DataFrame:

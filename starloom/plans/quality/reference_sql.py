@@ -182,3 +182,42 @@ def _gate_row(rule_id: str) -> str:
 
 
 QUALITY_GATE = f"WITH {ALL_CTES}\n" + "\nUNION ALL\n".join(_gate_row(f"Q{i}") for i in range(1, 25))
+
+
+# Exception reports: the offending rows behind the rule counts.
+
+INVALID_PRIMARY_KEYS = f"""WITH {ALL_CTES}
+SELECT customer_id, CAST(count(*) AS BIGINT) AS rows FROM clean_crm_customers
+GROUP BY customer_id HAVING count(*) > 1 OR customer_id IS NULL"""
+
+DUPLICATE_KEYS = f"""WITH {ALL_CTES}
+SELECT product_key, CAST(count(*) AS BIGINT) AS rows FROM dim_products GROUP BY product_key HAVING count(*) > 1"""
+
+UNTRIMMED_ROWS = f"""WITH {ALL_CTES}
+SELECT * FROM raw_clean_crm_customers WHERE {_untrimmed("customer_key")}"""
+
+NUMERIC_RANGE_ROWS = f"""WITH {ALL_CTES}
+SELECT * FROM silver_discount WHERE discount_percent IS NULL OR discount_percent < 0 OR discount_percent > 100"""
+
+DATE_RANGE_ROWS = f"""WITH {ALL_CTES}
+SELECT * FROM silver_sales
+WHERE {_outside(["order_date", "ship_date", "due_date"], "DATE '1900-01-01'", "DATE '2050-01-01'")}"""
+
+DATE_ORDER_ROWS = f"""WITH {ALL_CTES}
+SELECT * FROM silver_sales WHERE coalesce(order_date > ship_date, false) OR coalesce(order_date > due_date, false)"""
+
+INCONSISTENT_AMOUNT_ROWS = f"""WITH {ALL_CTES}
+SELECT * FROM silver_sales
+WHERE sales_amount IS NULL OR quantity IS NULL OR price IS NULL OR sales_amount <= 0 OR quantity <= 0 OR price <= 0
+   OR sales_amount <> CAST(quantity AS DOUBLE) * price"""
+
+ORPHAN_ROWS = f"""WITH {ALL_CTES}
+SELECT b.* FROM silver_salesperson_sales b
+WHERE b.salesperson_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM silver_salesperson s WHERE s.salesperson_id = b.salesperson_id)"""
+
+ORPHAN_ROWS_ANY = f"""WITH {ALL_CTES}
+SELECT f.* FROM fact_sales f
+WHERE f.customer_key IS NULL OR f.product_key IS NULL
+   OR NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_sk = f.customer_key)
+   OR NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_sk = f.product_key)"""

@@ -188,9 +188,17 @@ def _order_totals(sales: DataFrame) -> DataFrame:
 
 
 def bridge_fanout(
-    sales: DataFrame, salesperson_sales: DataFrame, sales_discount: DataFrame, fact_latest: DataFrame
+    sales: DataFrame,
+    salesperson_sales: DataFrame,
+    sales_discount: DataFrame,
+    dims: dict[str, DataFrame],
 ) -> DataFrame:
-    """Orders with several salesperson or discount bridge rows, and their fact lines."""
+    """Orders with several salesperson or discount bridge rows, and their fact lines.
+
+    Bridge rows and lines are counted per order; fact_lines counts the rows of
+    the latest-version fact for those orders, which is built only from their
+    own lines and bridge rows (an order's fact rows depend on nothing else).
+    """
     lines = sales.groupBy("order_num").agg(F.count(F.lit(1)).alias("sales_lines"))
     sp = salesperson_sales.groupBy("order_num").agg(F.count(F.lit(1)).alias("salesperson_rows"))
     disc = sales_discount.groupBy("order_num").agg(F.count(F.lit(1)).alias("discount_rows"))
@@ -205,12 +213,14 @@ def bridge_fanout(
         )
         .where((F.col("salesperson_rows") > 1) | (F.col("discount_rows") > 1))
     )
-    fact_lines = (
-        fact_latest.select("order_num")
-        .join(fanned.select("order_num"), "order_num", "left_semi")
-        .groupBy("order_num")
-        .agg(F.count(F.lit(1)).alias("fact_lines"))
-    )
+    orders = bounded_broadcast(fanned.select("order_num"))
+
+    def only_fanned(df: DataFrame) -> DataFrame:
+        return df.join(orders, "order_num", "left_semi")
+
+    fact = star.sales_fact(only_fanned(sales), dims, only_fanned(salesperson_sales), only_fanned(sales_discount),
+                           "latest")
+    fact_lines = fact.groupBy("order_num").agg(F.count(F.lit(1)).alias("fact_lines"))
     return fanned.join(fact_lines, "order_num", "left").select(
         "order_num",
         F.col("sales_lines").cast("bigint"),
@@ -221,11 +231,9 @@ def bridge_fanout(
 
 
 def order_bridge_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    silver = E.silver_from_extracts(spark, folder)
     return bridge_fanout(
-        E.silver_sales(spark, folder),
-        E.silver_salesperson_sales(spark, folder),
-        E.silver_sales_discount(spark, folder),
-        star.fact_sales_latest(spark, folder),
+        silver["sales"], silver["salesperson_sales"], silver["sales_discount"], star.build_dimensions(silver)
     )
 
 
@@ -316,11 +324,91 @@ def reconcile_facts(sales: DataFrame, fact: DataFrame, fact_latest: DataFrame) -
     )
 
 
+def _matches(dim: DataFrame, natural_key: str, name: str) -> DataFrame:
+    """Dimension rows per non-NULL natural key value."""
+    return dim.where(F.col(natural_key).isNotNull()).groupBy(natural_key).agg(F.count(F.lit(1)).alias(name))
+
+
+def _bridge_weights(bridge: DataFrame, dim: DataFrame, id_col: str, prefix: str) -> DataFrame:
+    """Per order: fact rows its bridge contributes with every version (``all``)
+    and with the newest version only (``latest``).
+
+    A bridge row whose id matches k dimension rows gives k rows (1 if none);
+    with the newest version each bridge row gives exactly one.
+    """
+    per_id = bounded_broadcast(_matches(dim, id_col, "_k"))
+    return (
+        bridge.join(per_id, id_col, "left")
+        .groupBy("order_num")
+        .agg(
+            F.sum(F.coalesce("_k", F.lit(1))).alias(f"{prefix}_all"),
+            F.count(F.lit(1)).alias(f"{prefix}_latest"),
+        )
+    )
+
+
+def reconcile_by_weights(
+    sales: DataFrame,
+    dims: dict[str, DataFrame],
+    salesperson_sales: DataFrame,
+    sales_discount: DataFrame,
+) -> DataFrame:
+    """Rows and amounts of silver sales and of both facts, without building the facts.
+
+    A fact repeats each line once per combination of its matches, so its row
+    count and totals are weighted sums over the lines: customer and product
+    matches per line (small count tables, broadcast after a size check) times
+    the order's salesperson and discount bridge weights. Lines are reduced to
+    one row per order before the order-level bridge weights are joined, and a
+    single one-row aggregate yields all three sources.
+    """
+    w_cp = F.coalesce("_mc", F.lit(1)) * F.coalesce("_mp", F.lit(1))
+    amount = F.col("sales_amount")
+    per_order = (
+        sales.select("order_num", "customer_id", "product_key", "sales_amount")
+        .join(bounded_broadcast(_matches(dims["dim_customers"], "customer_id", "_mc")), "customer_id", "left")
+        .join(bounded_broadcast(_matches(dims["dim_products"], "product_key", "_mp")), "product_key", "left")
+        .groupBy("order_num")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(amount).alias("amt"),
+            F.count_if(amount.isNull()).alias("nulls"),
+            F.sum(w_cp).alias("w_n"),
+            F.sum(amount * w_cp).alias("w_amt"),
+            F.sum(F.when(amount.isNull(), w_cp).otherwise(0)).alias("w_nulls"),
+        )
+        .join(_bridge_weights(salesperson_sales, dims["dim_salesperson"], "salesperson_id", "sp"), "order_num", "left")
+        .join(_bridge_weights(sales_discount, dims["dim_discount"], "discount_id", "dk"), "order_num", "left")
+    )
+    every = F.coalesce("sp_all", F.lit(1)) * F.coalesce("dk_all", F.lit(1))
+    newest = F.coalesce("sp_latest", F.lit(1)) * F.coalesce("dk_latest", F.lit(1))
+    totals = per_order.agg(
+        F.sum("n").alias("silver_rows"),
+        F.sum("amt").alias("silver_amount"),
+        F.sum("nulls").alias("silver_nulls"),
+        F.sum(F.col("w_n") * every).alias("all_rows"),
+        F.sum(F.col("w_amt") * every).alias("all_amount"),
+        F.sum(F.col("w_nulls") * every).alias("all_nulls"),
+        F.sum(F.col("n") * newest).alias("latest_rows"),
+        F.sum(F.col("amt") * newest).alias("latest_amount"),
+        F.sum(F.col("nulls") * newest).alias("latest_nulls"),
+    )
+    sources = F.array(
+        *[
+            F.struct(
+                F.lit(source).alias("source"),
+                F.coalesce(F.col(f"{p}_rows"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.col(f"{p}_amount"), F.lit(0.0)).cast("double").alias("total_amount"),
+                F.coalesce(F.col(f"{p}_nulls"), F.lit(0)).cast("bigint").alias("null_amounts"),
+                F.coalesce(F.col(f"{p}_rows") - F.col("silver_rows"), F.lit(0)).cast("bigint").alias("extra_rows"),
+            )
+            for source, p in (("silver_sales", "silver"), ("fact_sales", "all"), ("fact_sales_latest", "latest"))
+        ]
+    )
+    return totals.select(F.inline(sources))
+
+
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     silver = E.silver_from_extracts(spark, folder)
     dims = star.build_dimensions(silver)
-    facts = {
-        versions: star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"], versions)
-        for versions in ("all", "latest")
-    }
-    return reconcile_facts(silver["sales"], facts["all"], facts["latest"])
+    return reconcile_by_weights(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"])

@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same_rows
 from starloom.plans.gold import star
-from starloom.plans.quality import dq
+from starloom.plans.quality import dq, exceptions
 from starloom.plans.reference_sql import reference_sql
 from starloom.plans.reports import sales as reports
 from starloom.plans.silver import entities
@@ -46,6 +46,9 @@ QUERIES = {
     "quality_gate": dq.quality_gate,
 }
 QUERIES.update({rule.name: getattr(dq, rule.name) for rule in dq.RULES})
+QUERIES.update({name: getattr(exceptions, name) for name in (
+    "invalid_primary_keys", "duplicate_keys", "untrimmed_rows", "numeric_range_rows", "date_range_rows",
+    "date_order_rows", "inconsistent_amount_rows", "orphan_rows", "orphan_rows_any")})
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

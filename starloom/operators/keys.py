@@ -97,6 +97,23 @@ def newest_per_key(df: DataFrame, natural_key: str, surrogate: str) -> DataFrame
     )
 
 
+def newest_in_key_order(df: DataFrame, natural_key: str, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per natural key, ``columns`` of the row that ``add_surrogate_key(df, ...,
+    order_by)`` would number highest, without numbering anything.
+
+    ``order_by`` must start with ``natural_key``. Within one natural key the
+    highest surrogate goes to the row with the greatest remaining order tuple
+    (NULLs lowest, as in the key order), which one ``max`` over a struct finds
+    with map-side partial aggregation.
+    """
+    order = key_order(df, order_by)
+    if order[0] != natural_key:
+        raise ValueError(f"the key order must start with {natural_key!r}")
+    rest = order[1:]
+    best = F.max(F.struct(*[F.col(c) for c in rest])).alias("_best")
+    return df.groupBy(natural_key).agg(best).select(natural_key, *[F.col(f"_best.{c}").alias(c) for c in columns])
+
+
 def count_per_key(df: DataFrame, natural_key: str, name: str) -> DataFrame:
     """Rows per natural key value (NULL forming one group)."""
     return df.groupBy(natural_key).agg(F.count(F.lit(1)).alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import compact_date, date_literal
 from starloom.operators.joins import bounded_broadcast
-from starloom.operators.keys import newest_per_key
+from starloom.operators.keys import newest_in_key_order, newest_per_key
 from starloom.operators.projection import normalize_columns
 from starloom.plans.gold import star
 from starloom.plans.quality.rules import SALES_DATES_FROM, SALES_DATES_TO
@@ -40,15 +40,16 @@ def _newest_with_count(df: DataFrame, natural_key: str, surrogate: str, count_na
 # Revenue by month and category.
 
 
-def monthly_category_revenue(sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+def monthly_category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and lines per (order month, category), each sale counted once.
 
-    A sale's product is the newest dimension row with its product_key; an
-    unknown product, a product without category and a NULL order date give
-    NULL groups of their own.
+    A sale's product is the newest version with its product_key: the one the
+    product dimension numbers highest, found here straight from the silver
+    product versions without numbering them. An unknown product, a product
+    without category and a NULL order date give NULL groups of their own.
     """
-    latest = newest_per_key(dim_products.select("product_key", "product_sk", "category"), "product_key", "product_sk")
-    lookup = bounded_broadcast(latest.select("product_key", "category"))
+    latest = newest_in_key_order(products, "product_key", star.PRODUCT_ORDER, ["category"])
+    lookup = bounded_broadcast(latest.where(F.col("product_key").isNotNull()))
     return (
         sales.select("product_key", "order_date", "sales_amount")
         .join(lookup, "product_key", "left")
@@ -58,7 +59,7 @@ def monthly_category_revenue(sales: DataFrame, dim_products: DataFrame) -> DataF
 
 
 def revenue_by_month_category(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_category_revenue(E.silver_sales(spark, folder), star.dim_products(spark, folder))
+    return monthly_category_revenue(E.silver_sales(spark, folder), E.silver_products(spark, folder))
 
 
 # Current versions.

@@ -82,3 +82,23 @@ def test_fact_line_with_two_salespeople_and_two_discounts(spark):
     assert fact.count() == 4
     assert {(r.salesperson_key, r.discount_key) for r in fact.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2)}
     assert {r.sales_amount for r in fact.collect()} == {2.0}
+
+
+def test_newest_in_key_order_matches_highest_surrogate(spark):
+    import datetime as dt
+
+    from starloom.operators import add_surrogate_key as number
+    from starloom.operators.keys import newest_in_key_order
+
+    day = dt.date(2020, 1, 1)
+    rows = [
+        (f"K{i % 7}" if i % 11 else None, day + dt.timedelta(days=i % 5) if i % 3 else None, f"c{i % 4}",
+         None if i % 13 == 0 else float(i % 9))
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows, "k string, start date, cat string, cost double")
+    order = ("k", "start")
+    keyed = number(df, "sk", order)
+    expected = {(r.k, r.cat, r.cost) for r in newest_per_key(keyed, "k", "sk").collect()}
+    got = {(r.k, r.cat, r.cost) for r in newest_in_key_order(df, "k", order, ["cat", "cost"]).collect()}
+    assert got == expected

@@ -79,31 +79,21 @@ def layer_tables(spark: SparkSession, folder: str, layer: str) -> LazyTables:
 
 
 def gold_tables(silver: Mapping[str, DataFrame], versions: str = "all") -> LazyTables:
-    """Lazily built dimensions and fact over silver entities."""
-    built: dict[str, DataFrame] = {}
-
-    def dim(name: str, build: Callable[[DataFrame], DataFrame], entity: str) -> Callable[[], DataFrame]:
-        def make() -> DataFrame:
-            if name not in built:
-                built[name] = build(silver[entity])
-            return built[name]
+    """Lazily built dimensions and fact over silver entities.
 
-        return make
+    The first request for any gold table builds all four dimensions at once,
+    as concurrent jobs.
+    """
+    built: dict[str, DataFrame] = {}
 
-    dims = {
-        "dim_customers": dim("dim_customers", star.customer_dimension, "customers"),
-        "dim_products": dim("dim_products", star.product_dimension, "products"),
-        "dim_salesperson": dim("dim_salesperson", star.salesperson_dimension, "salesperson"),
-        "dim_discount": dim("dim_discount", star.discount_dimension, "discount"),
-    }
+    def dims() -> dict[str, DataFrame]:
+        if not built:
+            built.update(star.build_dimensions(silver))
+        return built
 
     def fact() -> DataFrame:
-        return star.sales_fact(
-            silver["sales"],
-            {name: make() for name, make in dims.items()},
-            silver["salesperson_sales"],
-            silver["sales_discount"],
-            versions,
-        )
-
-    return LazyTables({**dims, "fact_sales": fact})
+        return star.sales_fact(silver["sales"], dims(), silver["salesperson_sales"], silver["sales_discount"], versions)
+
+    builders: dict[str, Callable[[], DataFrame]] = {name: (lambda name=name: dims()[name]) for name in star.DIMENSIONS}
+    builders["fact_sales"] = fact
+    return LazyTables(builders)

@@ -47,12 +47,15 @@ def add_surrogate_key(
     key_name: str,
     order_by: Sequence[str] = (),
     num_partitions: int | None = None,
+    scratch: list[str] | None = None,
 ) -> DataFrame:
     """Append ``key_name``: a bigint 1..n following ``order_by``.
 
     Order is ascending with NULLs first and text by code point; columns not
     listed break ties in their table order. The key is appended as the last
-    column; callers reorder with a ``select``.
+    column; callers reorder with a ``select``. The folder of the written
+    ranges is appended to ``scratch`` so a job can remove it once the keyed
+    table has been stored.
     """
     spark = df.sparkSession
     order: list[Column] = [F.col(c).asc_nulls_first() for c in key_order(df, order_by)]
@@ -63,6 +66,8 @@ def add_surrogate_key(
     else:
         spread = spread.repartitionByRange(*ties)
     ranges = new_run_dir(spark, f"keys-{key_name}")
+    if scratch is not None:
+        scratch.append(ranges)
     (
         spread.sortWithinPartitions(*ties)
         .withColumns({_PART: F.spark_partition_id(), _POS: F.monotonically_increasing_id()})

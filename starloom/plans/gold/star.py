@@ -45,9 +45,9 @@ FACT_COLUMNS = (
 )
 
 
-def customer_dimension(customers: DataFrame) -> DataFrame:
+def customer_dimension(customers: DataFrame, scratch: list[str] | None = None) -> DataFrame:
     """Silver customers plus customer_sk, every record kept."""
-    return add_surrogate_key(customers, "customer_sk", CUSTOMER_ORDER).select(
+    return add_surrogate_key(customers, "customer_sk", CUSTOMER_ORDER, scratch=scratch).select(
         "customer_sk",
         "customer_id",
         "customer_key",
@@ -60,9 +60,9 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
     )
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
+def product_dimension(products: DataFrame, scratch: list[str] | None = None) -> DataFrame:
     """Every silver product version plus product_sk; codes and dates dropped."""
-    return add_surrogate_key(products, "product_sk", PRODUCT_ORDER).select(
+    return add_surrogate_key(products, "product_sk", PRODUCT_ORDER, scratch=scratch).select(
         "product_sk",
         "product_id",
         "product_key",
@@ -75,16 +75,16 @@ def product_dimension(products: DataFrame) -> DataFrame:
     )
 
 
-def salesperson_dimension(salesperson: DataFrame) -> DataFrame:
+def salesperson_dimension(salesperson: DataFrame, scratch: list[str] | None = None) -> DataFrame:
     """Silver salespeople plus salesperson_key."""
-    return add_surrogate_key(salesperson, "salesperson_key", SALESPERSON_ORDER).select(
+    return add_surrogate_key(salesperson, "salesperson_key", SALESPERSON_ORDER, scratch=scratch).select(
         "salesperson_id", "salesperson_key", "name", "region", "email"
     )
 
 
-def discount_dimension(discount: DataFrame) -> DataFrame:
+def discount_dimension(discount: DataFrame, scratch: list[str] | None = None) -> DataFrame:
     """Silver discounts, inactive ones included, plus discount_key."""
-    return add_surrogate_key(discount, "discount_key", DISCOUNT_ORDER).select(
+    return add_surrogate_key(discount, "discount_key", DISCOUNT_ORDER, scratch=scratch).select(
         "discount_id", "discount_key", "description", "discount_percent", "active"
     )
 

@@ -19,7 +19,7 @@ from starloom.plans.gold import star
 from starloom.plans.quality.rules import Today, run_quality_gate
 from starloom.plans.quality.tables import LazyTables, entity_tables
 from starloom.plans.silver.entities import SILVER_ENTITIES, build_silver
-from starloom.runtime import run_concurrently
+from starloom.runtime import remove_own_folders, run_concurrently
 from starloom.sources.extracts import available_extracts
 from starloom.sources.files import layer_path, read_sources, read_table, write_parquet
 
@@ -155,13 +155,16 @@ def build_gold_layer(spark: SparkSession, lake: str, versions: str = "all") -> D
     dimension row. Returns table_name and row_count.
     """
     silver = stored_silver(spark, lake)
+    scratch: list[str] = []
     run_concurrently(
         {
             name: (lambda build=build, entity=entity, target=layer_path(lake, GOLD, name):
-                   write_parquet(build(silver[entity]), target))
+                   write_parquet(build(silver[entity], scratch), target))
             for name, (build, entity) in star.DIMENSION_BUILDERS.items()
         }
     )
+    # The key ranges were only needed to number the stored dimensions.
+    remove_own_folders(spark, scratch)
     parts = [_written_count(spark, layer_path(lake, GOLD, name), table_name=name) for name in star.DIMENSIONS]
     dims = {name: read_table(spark, lake, GOLD, name) for name in star.DIMENSIONS}
     fact = star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"], versions)

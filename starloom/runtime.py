@@ -70,3 +70,18 @@ def run_concurrently(tasks: Mapping[str, Callable[[], T]], max_workers: int = MA
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}
+
+
+def remove_own_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete scratch folders this run created with ``new_run_dir``.
+
+    Only paths under the shared folder's run area are touched.
+    """
+    area = f"{shared_dir(spark)}/starloom-runs/"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if not path.startswith(area):
+            raise ValueError(f"{path} was not created by this library")
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).delete(hpath, True)

@@ -26,7 +26,7 @@ from starloom.operators.joins import (
     resolve_key,
     resolve_via,
 )
-from starloom.operators.keys import add_surrogate_key, count_per_key, key_order, newest_per_key
+from starloom.operators.keys import add_surrogate_key, key_order, newest_in_key_order, newest_per_key
 from starloom.operators.projection import conform, normalize_columns, stamp
 
 __all__ = [
@@ -37,7 +37,6 @@ __all__ = [
     "conform",
     "count_key_violations",
     "count_orphans",
-    "count_per_key",
     "count_rows_violating",
     "count_rule_violations",
     "dates_outside",
@@ -48,6 +47,7 @@ __all__ = [
     "key_lookup",
     "key_order",
     "merge_sources",
+    "newest_in_key_order",
     "newest_per_key",
     "normalize_columns",
     "orphans",

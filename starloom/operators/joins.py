@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import prefer
-from starloom.functions.text import initial
 from starloom.operators.keys import newest_per_key
 
 # Lookups up to this many rows are broadcast (two or three narrow columns each).
@@ -56,11 +55,6 @@ def merge_sources(
     return joined.drop(*drop)
 
 
-def customer_gender_fallback(erp_gender: str = "erp_gender") -> Column:
-    """CRM gender is replaced by the first letter of the ERP gender only when NULL."""
-    return initial(erp_gender)
-
-
 def enrich(df: DataFrame, lookup: DataFrame, on: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left-join a lookup on ``on``; unmatched rows get NULL lookup columns."""
     return df.join(bounded_broadcast(lookup, max_broadcast_rows), on, "left")

@@ -117,8 +117,3 @@ def newest_in_key_order(df: DataFrame, natural_key: str, order_by: Sequence[str]
     rest = order[1:]
     best = F.max(F.struct(*[F.col(c) for c in rest])).alias("_best")
     return df.groupBy(natural_key).agg(best).select(natural_key, *[F.col(f"_best.{c}").alias(c) for c in columns])
-
-
-def count_per_key(df: DataFrame, natural_key: str, name: str) -> DataFrame:
-    """Rows per natural key value (NULL forming one group)."""
-    return df.groupBy(natural_key).agg(F.count(F.lit(1)).alias(name))

@@ -12,8 +12,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.operators.projection import normalize_columns
-
 SOURCE_PREFIX = "source_"
 
 
@@ -136,8 +134,3 @@ def write_jdbc(
     if truncate:
         writer = writer.option("truncate", "true")
     writer.save()
-
-
-def land_tables(tables: Mapping[tuple[str, str], DataFrame]) -> dict[tuple[str, str], DataFrame]:
-    """Normalise column names of raw source tables (see ``normalize_columns``)."""
-    return {name: normalize_columns(df) for name, df in tables.items()}

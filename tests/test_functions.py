@@ -68,6 +68,7 @@ def test_compact_date_reads_doubles_and_digit_text(spark):
 
 
 def test_iso_date_accepts_dates_with_optional_time(spark):
+    # Junk and impossible dates are made up for the test.
     values = ["2020-06-15", " 2020-06-15 ", "2020-06-15 08:22:00", "2021-02-30", "unknown", "31/12/2020", "",
               "2020", "2020-06-15 xyz", "2020-6-5", None]
     got = one_column(spark, values, "string", iso_date)

@@ -88,6 +88,7 @@ def test_publish_skips_without_settings(spark, lake):
 
 
 def test_publish_twice_replaces_tables(spark, lake, tmp_path):
+    # Connection settings are made up for the test; the sink writes Parquet folders.
     settings = PublishSettings(host="db", database="w", user="u", password="made-up-for-test", schema="Gold_Mixed")
     sink = FolderSink(spark, str(tmp_path), settings.schema)
     publish_gold(spark, lake, settings, sink).collect()
@@ -108,6 +109,7 @@ def test_full_refresh_reports_every_layer(spark, sf001, tmp_path):
 
 
 def test_full_refresh_gate_stops_before_publishing(spark, sf001, tmp_path):
+    # Connection settings are made up for the test.
     settings = PublishSettings(host="db", database="w", user="u", password="made-up-for-test")
     sink = FolderSink(spark, str(tmp_path / "db"))
     with pytest.raises(QualityGateError) as err:

@@ -21,6 +21,7 @@ from starloom.plans.quality.tables import LazyTables, entity_tables
 from starloom.plans.silver.entities import SILVER_ENTITIES, build_silver
 from starloom.runtime import remove_own_folders, run_concurrently
 from starloom.sources.extracts import available_extracts
+from starloom.sources.bucketed import read_bucketed, table_name, write_bucketed
 from starloom.sources.files import layer_path, read_sources, read_table, write_parquet
 
 BRONZE, SILVER, GOLD, PUBLISHED = "bronze", "silver", "gold", "published"
@@ -124,37 +125,59 @@ def bronze_reader(spark: SparkSession, lake: str):
 # Silver.
 
 
-def build_silver_layer(spark: SparkSession, lake: str) -> DataFrame:
+# Silver tables joined on order_num downstream; with ``order_buckets`` they are
+# stored bucketed by it, so the fact's bridge joins read them without a shuffle.
+ORDER_TABLES = ("sales", "salesperson_sales", "sales_discount")
+
+
+def build_silver_layer(spark: SparkSession, lake: str, order_buckets: int | None = None) -> DataFrame:
     """Clean the landed tables into the seven silver entities and store them.
 
-    Audit columns are not carried over. Returns entity and row_count.
+    Audit columns are not carried over. With ``order_buckets`` the sales lines
+    and both bridges are stored bucketed by order_num (one shuffle here,
+    instead of one in every later join on order_num). Returns entity and
+    row_count.
     """
     read = bronze_reader(spark, lake)
     entities = build_silver({name: read(*name) for name in BRONZE_TABLES})
-    run_concurrently(
-        {
-            entity: (lambda df=entities[entity], target=layer_path(lake, SILVER, entity): write_parquet(df, target))
-            for entity in SILVER_ENTITIES
-        }
-    )
+
+    def store(entity: str) -> None:
+        target = layer_path(lake, SILVER, entity)
+        if order_buckets and entity in ORDER_TABLES:
+            write_bucketed(entities[entity], target, table_name(lake, SILVER, entity), "order_num", order_buckets)
+        else:
+            write_parquet(entities[entity], target)
+
+    run_concurrently({entity: (lambda entity=entity: store(entity)) for entity in SILVER_ENTITIES})
     parts = [_written_count(spark, layer_path(lake, SILVER, entity), entity=entity) for entity in SILVER_ENTITIES]
     return _union(parts).select("entity", F.col("row_count").cast("bigint"))
 
 
-def stored_silver(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
-    return {entity: read_table(spark, lake, SILVER, entity) for entity in SILVER_ENTITIES}
+def stored_silver(spark: SparkSession, lake: str, order_buckets: int | None = None) -> dict[str, DataFrame]:
+    """The stored silver entities; bucketed ones are read as bucketed tables."""
+    tables = {}
+    for entity in SILVER_ENTITIES:
+        path = layer_path(lake, SILVER, entity)
+        if order_buckets and entity in ORDER_TABLES:
+            tables[entity] = read_bucketed(spark, path, table_name(lake, SILVER, entity), "order_num", order_buckets)
+        else:
+            tables[entity] = spark.read.parquet(path)
+    return tables
 
 
 # Gold.
 
 
-def build_gold_layer(spark: SparkSession, lake: str, versions: str = "all") -> DataFrame:
+def build_gold_layer(
+    spark: SparkSession, lake: str, versions: str = "all", order_buckets: int | None = None
+) -> DataFrame:
     """Build and store the four dimensions, then the fact from the stored dimensions.
 
     Reading the dimensions back guarantees every fact key names a stored
-    dimension row. Returns table_name and row_count.
+    dimension row. ``order_buckets`` must match the silver build's. Returns
+    table_name and row_count.
     """
-    silver = stored_silver(spark, lake)
+    silver = stored_silver(spark, lake, order_buckets)
     scratch: list[str] = []
     run_concurrently(
         {

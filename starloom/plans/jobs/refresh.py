@@ -4,9 +4,9 @@ Runs raw landing, silver, gold, an optional quality gate and, when enabled,
 publishing, in that order. An error stops the run and leaves finished layers
 in place; a rerun rebuilds every table from the sources.
 
-The ``*_job`` functions run a layer job over a folder of extracts into a
-fresh lake folder under the session's shared folder, returning the job's
-report.
+``bronze_load``, ``silver_build``, ``gold_build``, ``gold_publish`` and
+``full_refresh`` run the jobs over a folder of extracts into a fresh lake
+folder under the session's shared folder, returning the last job's report.
 """
 
 from __future__ import annotations
@@ -45,12 +45,15 @@ def full_refresh_run(
     source_format: str = "parquet",
     ingest_ts: _dt.datetime | None = None,
     today: Today = None,
+    order_buckets: int | None = None,
 ) -> DataFrame:
     """Land, clean, key and assemble; then gate and publish if asked.
 
     ``source`` is a folder of ``<system>_<table>.parquet`` extracts, or with
     ``source_format='csv'`` a tree of ``source_<system>/*.csv`` files.
     Settings default to the session's ``spark.starloom.publish.*`` options.
+    ``order_buckets`` stores the sales lines and bridges bucketed by
+    order_num, so the fact is assembled without shuffling the sales.
     Returns layer, table_name and row_count per written table; published rows
     appear only for tables actually published.
     """
@@ -66,9 +69,9 @@ def full_refresh_run(
     # Collect the tiny per-table reports as each layer finishes, so a later
     # failure cannot hide what was already written.
     rows = [tuple(r) for r in bronze.collect()]
-    silver = build_silver_layer(spark, lake)
+    silver = build_silver_layer(spark, lake, order_buckets)
     rows += [(SILVER, r["entity"], r["row_count"]) for r in silver.collect()]
-    gold = build_gold_layer(spark, lake)
+    gold = build_gold_layer(spark, lake, order_buckets=order_buckets)
     rows += [(GOLD, r["table_name"], r["row_count"]) for r in gold.collect()]
     if gate:
         gate_lake(spark, lake, today)

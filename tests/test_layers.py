@@ -128,3 +128,24 @@ def test_source_tree_discovery(spark, tmp_path):
     found = source_files(spark, str(tmp_path))
     assert [(s, t) for s, t, _ in found] == [("erp", "mixed_name")]
     assert source_files(spark, str(tmp_path), systems=["marketing"]) == []
+
+
+def test_bucketed_silver_gives_the_same_fact_without_shuffling_sales(spark, sf001, lake, tmp_path, capsys):
+    path = str(tmp_path / "bucketed")
+    bronze_from_extracts(spark, sf001, path, T).collect()
+    build_silver_layer(spark, path, order_buckets=4).collect()
+    build_gold_layer(spark, path, order_buckets=4).collect()
+    assert rows(stored_gold(spark, path)["fact_sales"]) == rows(stored_gold(spark, lake)["fact_sales"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        silver = stored_silver(spark, path, order_buckets=4)
+        dims = {name: df for name, df in stored_gold(spark, path).items() if name != "fact_sales"}
+        fact = star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"])
+        capsys.readouterr()
+        fact.explain(mode="formatted")
+        text = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in text and "Bucketed: true" in text
+    assert "hashpartitioning(order_num" not in text

@@ -149,3 +149,13 @@ def test_bucketed_silver_gives_the_same_fact_without_shuffling_sales(spark, sf00
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in text and "Bucketed: true" in text
     assert "hashpartitioning(order_num" not in text
+
+
+def test_bronze_lands_only_the_extracts_present(spark, sf001, tmp_path):
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    for name in ("erp_px_cat_info", "marketing_discount_info"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+    report = bronze_from_extracts(spark, str(folder), str(tmp_path / "lake"), T)
+    assert sorted((r.source_system, r.table_name) for r in report.collect()) == [
+        ("erp", "px_cat_info"), ("marketing", "discount_info")]

@@ -114,3 +114,20 @@ FROM {table}"""
 FACT_RECONCILIATION = f"WITH {GOLD_CTES}\n" + "\nUNION ALL\n".join(
     _summary(t) for t in ("silver_sales", "fact_sales", "fact_sales_latest")
 )
+
+CUSTOMER_REVENUE = f"""WITH {GOLD_CTES},
+newest AS (SELECT customer_id, customer_key, first_name, last_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY customer_sk DESC) AS rn FROM dim_customers)
+  WHERE rn = 1 AND customer_id IS NOT NULL)
+SELECT s.customer_id, n.customer_key, n.first_name, n.last_name,
+       CAST(count(DISTINCT s.order_num) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+       sum(s.sales_amount) AS revenue, min(s.order_date) AS first_order, max(s.order_date) AS last_order
+FROM silver_sales s LEFT JOIN newest n ON s.customer_id = n.customer_id
+GROUP BY ALL"""
+
+MONTHLY_SALES_SUMMARY = f"""WITH {GOLD_CTES}
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       CAST(count(DISTINCT order_num) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(sales_amount) AS revenue
+FROM silver_sales GROUP BY 1"""

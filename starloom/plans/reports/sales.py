@@ -413,3 +413,61 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     silver = E.silver_from_extracts(spark, folder)
     dims = star.build_dimensions(silver)
     return reconcile_by_weights(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"])
+
+
+# Customer and monthly summaries.
+
+
+def revenue_per_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, lines, revenue and first and last order date per customer id.
+
+    Each sales line counts once. Names come from the newest record of the id
+    (the one the customer dimension numbers highest), found without numbering;
+    an id with no customer record keeps NULL names, and NULL ids form one row.
+    Lines are reduced per (customer, order) first, so a hot customer is
+    combined map-side.
+    """
+    newest = newest_in_key_order(
+        customers, "customer_id", star.CUSTOMER_ORDER, ["customer_key", "first_name", "last_name"]
+    )
+    per_order = sales.groupBy("customer_id", "order_num").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("sales_amount").alias("_revenue"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"),
+    )
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_revenue").alias("revenue"),
+        F.min("_first").alias("first_order"),
+        F.max("_last").alias("last_order"),
+    )
+    names = newest.where(F.col("customer_id").isNotNull())
+    return per_customer.join(names, "customer_id", "left").select(
+        "customer_id", "customer_key", "first_name", "last_name", "orders", "lines", "revenue", "first_order",
+        "last_order",
+    )
+
+
+def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_per_customer(E.silver_sales(spark, folder), E.silver_customers(spark, folder))
+
+
+def monthly_summary(sales: DataFrame) -> DataFrame:
+    """Per order month: orders, lines, distinct customers, units and revenue.
+
+    Lines with no readable order date form the NULL month.
+    """
+    month = F.trunc("order_date", "month").cast("date").alias("order_month")
+    return sales.groupBy(month).agg(
+        F.countDistinct("order_num").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("sales_amount").alias("revenue"),
+    )
+
+
+def monthly_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_summary(E.silver_sales(spark, folder))

@@ -43,6 +43,8 @@ QUERIES = {
     "revenue_by_salesperson": reports.revenue_by_salesperson,
     "revenue_by_discount": reports.revenue_by_discount,
     "fact_reconciliation": reports.fact_reconciliation,
+    "customer_revenue": reports.customer_revenue,
+    "monthly_sales_summary": reports.monthly_sales_summary,
     "quality_gate": dq.quality_gate,
 }
 QUERIES.update({rule.name: getattr(dq, rule.name) for rule in dq.RULES})

@@ -16,21 +16,38 @@ from pyspark.sql import functions as F
 from starloom.functions.casts import prefer
 from starloom.operators.keys import newest_per_key
 
-# Lookups up to this many rows are broadcast (two or three narrow columns each).
+# Lookups are broadcast only under both bounds: rows, and estimated bytes
+# (rows times the estimated width of one row).
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Estimated in-memory bytes per value, by type name (text assumed short).
+_VALUE_BYTES = {
+    "string": 32, "binary": 32, "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4,
+    "long": 8, "float": 4, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16,
+}
 
 VERSIONS = ("all", "latest")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes of one row (8 bytes of row overhead plus each value)."""
+    return 8 + sum(_VALUE_BYTES.get(f.dataType.typeName(), 16) for f in df.schema.fields)
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is checked to be under both bounds.
 
-    Counting reads the data once; use it on materialised or small inputs.
-    Above the bound the frame is returned unchanged and Spark shuffles.
+    The rows are counted (reading at most ``max_rows + 1`` of them); use it on
+    materialised or small inputs. Above either bound the frame is returned
+    unchanged and Spark plans a shuffle join.
     """
-    if max_rows <= 0:
+    limit = min(max_rows, max_bytes // row_width(df))
+    if limit <= 0:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
 

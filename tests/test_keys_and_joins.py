@@ -102,3 +102,19 @@ def test_newest_in_key_order_matches_highest_surrogate(spark):
     expected = {(r.k, r.cat, r.cost) for r in newest_per_key(keyed, "k", "sk").collect()}
     got = {(r.k, r.cat, r.cost) for r in newest_in_key_order(df, "k", order, ["cat", "cost"]).collect()}
     assert got == expected
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark, capsys):
+    from starloom.operators.joins import bounded_broadcast
+
+    small = spark.createDataFrame([(i, f"k{i}") for i in range(100)], "id int, k string")
+    big = spark.range(0, 100).selectExpr("id", "repeat('x', 10) AS k")
+
+    def hinted(df):
+        capsys.readouterr()
+        df.explain(mode="extended")
+        return "strategy=broadcast" in capsys.readouterr().out
+
+    assert hinted(spark.range(1).join(bounded_broadcast(small), "id"))
+    assert not hinted(spark.range(1).join(bounded_broadcast(big, max_rows=50), "id"))
+    assert not hinted(spark.range(1).join(bounded_broadcast(small, max_bytes=1000), "id"))

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -63,12 +64,15 @@ def run_concurrently(tasks: Mapping[str, Callable[[], T]], max_workers: int = MA
     """Run independent Spark jobs from several threads and return their results.
 
     Every task is waited for, so one failure leaves the other tables written;
-    the first failure in ``tasks`` order is then re-raised.
+    the first failure in ``tasks`` order is then re-raised. Tasks inherit the
+    caller's local properties (job group, scheduler pool).
     """
     if not tasks:
         return {}
+    session = SparkSession.getActiveSession()
+    inherit = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        futures = {name: pool.submit(inherit(task)) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}
 
 

@@ -22,17 +22,32 @@ ISO_DATE_TEXT = (
 )
 
 
+def _calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date, or NULL when (year, month, day) is not a real calendar day.
+
+    make_date only ever sees a real day: CASE evaluates its value only when
+    its test holds, so no ANSI error can be raised.
+    """
+    plausible = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
+
+
 def iso_date(c: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd`` text, a date or a timestamp as a date.
 
     Text must be an ISO date, optionally followed by a time after a space;
     outer spaces are ignored. Other text (``unknown``, ``31/12/2020``,
     ``2021-02-30``, ``''``) gives NULL. Dates and timestamps pass through their
-    text form, so the same expression serves typed and untyped sources.
+    text form, so the same expression serves typed and untyped sources. The
+    checked digits are converted arithmetically, not with a date format.
     """
     text = F.trim(as_column(c).cast("string"))
-    date_part = F.when(text.rlike(ISO_DATE_TEXT), F.substring(text, 1, 10))
-    return F.try_to_date(date_part, "yyyy-MM-dd")
+    checked = F.when(text.rlike(ISO_DATE_TEXT), text)
+    year = F.substring(checked, 1, 4).cast("int")
+    month = F.substring(checked, 6, 2).cast("int")
+    day = F.substring(checked, 9, 2).cast("int")
+    return _calendar_date(year, month, day)
 
 
 def compact_date(c: ColumnOrName) -> Column:
@@ -43,16 +58,13 @@ def compact_date(c: ColumnOrName) -> Column:
     2051-01-01. Numbers go through bigint so that doubles read from text files
     (``2.0240101E7``) still parse.
     """
-    # Plain integer arithmetic instead of a per-value date-format parse: the
-    # number splits into year, month and day, and make_date only ever sees a
-    # real calendar day (CASE evaluates its value only when the test holds).
+    # Plain integer arithmetic instead of a per-value date-format parse.
     v = as_column(c).try_cast("bigint")
-    year = F.floor(v / 10000).cast("int")
-    month = (F.floor(v / 100) % 100).cast("int")
-    day = (v % 100).cast("int")
-    plausible = v.between(10000101, 99991231) & month.between(1, 12) & day.between(1, 31)
-    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
+    in_range = v.between(10000101, 99991231)
+    year = F.when(in_range, F.floor(v / 10000)).cast("int")
+    month = F.when(in_range, F.floor(v / 100) % 100).cast("int")
+    day = F.when(in_range, v % 100).cast("int")
+    return _calendar_date(year, month, day)
 
 
 def date_literal(value: str | _dt.date) -> Column:

@@ -201,13 +201,28 @@ def stored_gold(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, lake, GOLD, name) for name in star.GOLD_TABLES}
 
 
+# Rule tables stored unchanged by the silver build, by rule table name.
+STORED_RULE_TABLES = {
+    "silver_sales": "sales",
+    "silver_salesperson": "salesperson",
+    "silver_discount": "discount",
+    "silver_salesperson_sales": "salesperson_sales",
+    "silver_sales_discount": "sales_discount",
+}
+
+
 def stored_rule_tables(spark: SparkSession, lake: str) -> LazyTables:
     """The tables the quality rules check, from a built lake.
 
-    Cleaned source entities are re-derived from bronze (they are not stored
-    on their own); gold tables are the stored ones.
+    Entities the silver build stores unchanged are read from silver (so each
+    rule scans only its columns); the cleaned CRM and ERP customers, products
+    and categories are merged in silver, so they are re-derived from bronze.
+    Gold tables are the stored ones.
     """
     builders = entity_tables(bronze_reader(spark, lake), tidy=True)
+    builders.update(
+        {name: (lambda entity=entity: read_table(spark, lake, SILVER, entity)) for name, entity in STORED_RULE_TABLES.items()}
+    )
     builders.update({name: (lambda name=name: read_table(spark, lake, GOLD, name)) for name in star.GOLD_TABLES})
     return LazyTables(builders)
 

@@ -159,3 +159,13 @@ def test_bronze_lands_only_the_extracts_present(spark, sf001, tmp_path):
     report = bronze_from_extracts(spark, str(folder), str(tmp_path / "lake"), T)
     assert sorted((r.source_system, r.table_name) for r in report.collect()) == [
         ("erp", "px_cat_info"), ("marketing", "discount_info")]
+
+
+def test_gate_over_a_lake_matches_the_gate_over_extracts(spark, lake, sf001):
+    from starloom.plans.jobs.layers import stored_rule_tables
+    from starloom.plans.quality.dq import quality_gate
+    from starloom.plans.quality.rules import quality_report
+
+    stored = rows(quality_report(stored_rule_tables(spark, lake), today="2030-01-01"))
+    direct = rows(quality_gate(spark, sf001, today="2030-01-01"))
+    assert stored == direct

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starloom.operators.projection import normalize_columns, stamp
 from starloom.plans.gold import star
 from starloom.plans.quality.rules import Today, run_quality_gate
-from starloom.plans.quality.tables import LazyTables, entity_tables
+from starloom.plans.lazy import LazyTables
+from starloom.plans.quality.tables import entity_tables
 from starloom.plans.silver.entities import SILVER_ENTITIES, build_silver
 from starloom.runtime import remove_own_folders, run_concurrently
 from starloom.sources.extracts import available_extracts

@@ -1 +1 @@
-
+"""Quality rules, their queries, the gate and exception reports."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.lazy import LazyTables
 from starloom.plans.quality.rules import (
     RULES,
     RULES_BY_NAME,
@@ -18,7 +19,7 @@ from starloom.plans.quality.rules import (
     quality_report,
     run_quality_gate,
 )
-from starloom.plans.quality.tables import LazyTables, layer_tables
+from starloom.plans.quality.tables import layer_tables
 
 RULE_COLUMNS = ("rule_id", "layer", "checked", "violations")
 

@@ -8,32 +8,16 @@ builds the whole warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.gold import star
+from starloom.plans.lazy import LazyTables
 from starloom.plans.silver import entities as E
 from starloom.sources.extracts import read_extract
 
 
-class LazyTables(Mapping[str, DataFrame]):
-    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
-        self._builders = dict(builders)
-        self._built: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._built:
-            self._built[name] = self._builders[name]()
-        return self._built[name]
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._builders)
-
-    def __len__(self) -> int:
-        return len(self._builders)
-
-
 def entity_tables(landed: Callable[[str, str], DataFrame], tidy: bool = True) -> dict[str, Callable[[], DataFrame]]:
     """Builders of the rule tables of Q1-Q19 from landed (system, table) tables.
 
@@ -64,18 +48,7 @@ def layer_tables(spark: SparkSession, folder: str, layer: str) -> LazyTables:
         return LazyTables(entity_tables(landed, tidy=(layer == "silver")))
     if layer != "gold":
         raise ValueError(f"unknown layer {layer!r}")
-    silver = LazyTables(
-        {
-            "customers": lambda: E.silver_customers(spark, folder),
-            "products": lambda: E.silver_products(spark, folder),
-            "sales": lambda: E.silver_sales(spark, folder),
-            "salesperson": lambda: E.silver_salesperson(spark, folder),
-            "discount": lambda: E.silver_discount(spark, folder),
-            "salesperson_sales": lambda: E.silver_salesperson_sales(spark, folder),
-            "sales_discount": lambda: E.silver_sales_discount(spark, folder),
-        }
-    )
-    return gold_tables(silver)
+    return gold_tables(E.silver_from_extracts(spark, folder))
 
 
 def gold_tables(silver: Mapping[str, DataFrame], versions: str = "all") -> LazyTables:

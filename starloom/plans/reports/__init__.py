@@ -1 +1 @@
-
+"""Reports over the silver and gold tables."""

@@ -1 +1 @@
-
+"""Cleaning the source extracts into the silver entities."""

@@ -33,6 +33,7 @@ from starloom.functions import (
 )
 from starloom.operators.joins import enrich, merge_sources
 from starloom.operators.projection import conform, normalize_columns
+from starloom.plans.lazy import LazyTables
 from starloom.sources.extracts import read_extract
 
 
@@ -298,17 +299,20 @@ def silver_sales_discount(spark: SparkSession, folder: str) -> DataFrame:
     return clean_order_discount(read_extract(spark, folder, "marketing_sales_discount"))
 
 
-def silver_from_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The seven entities straight from a folder of extracts (no landing)."""
-    return {
-        "customers": silver_customers(spark, folder),
-        "products": silver_products(spark, folder),
-        "sales": silver_sales(spark, folder),
-        "salesperson": silver_salesperson(spark, folder),
-        "discount": silver_discount(spark, folder),
-        "salesperson_sales": silver_salesperson_sales(spark, folder),
-        "sales_discount": silver_sales_discount(spark, folder),
-    }
+def silver_from_extracts(spark: SparkSession, folder: str) -> LazyTables:
+    """The seven entities straight from a folder of extracts (no landing),
+    each built only when asked for."""
+    return LazyTables(
+        {
+            "customers": lambda: silver_customers(spark, folder),
+            "products": lambda: silver_products(spark, folder),
+            "sales": lambda: silver_sales(spark, folder),
+            "salesperson": lambda: silver_salesperson(spark, folder),
+            "discount": lambda: silver_discount(spark, folder),
+            "salesperson_sales": lambda: silver_salesperson_sales(spark, folder),
+            "sales_discount": lambda: silver_sales_discount(spark, folder),
+        }
+    )
 
 
 def erp_customers_unmatched(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-
+"""Incremental landing and cleaning with Structured Streaming."""

@@ -22,13 +22,15 @@ ISO_DATE_TEXT = (
 )
 
 
-def _calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date, or NULL when (year, month, day) is not a real calendar day.
+def _calendar_date(valid: Column, year: Column, month: Column, day: Column) -> Column:
+    """The date when ``valid`` holds and (year, month, day) is a real calendar day, else NULL.
 
-    make_date only ever sees a real day: CASE evaluates its value only when
-    its test holds, so no ANSI error can be raised.
+    The parts are plain arithmetic (no CASE around them), so Spark shares
+    them between the tests and the result; make_date only ever sees a real
+    day, because CASE evaluates its value only when its test holds, so no
+    ANSI error can be raised.
     """
-    plausible = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
+    plausible = valid & year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
     month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
 
@@ -43,11 +45,10 @@ def iso_date(c: ColumnOrName) -> Column:
     checked digits are converted arithmetically, not with a date format.
     """
     text = F.trim(as_column(c).cast("string"))
-    checked = F.when(text.rlike(ISO_DATE_TEXT), text)
-    year = F.substring(checked, 1, 4).cast("int")
-    month = F.substring(checked, 6, 2).cast("int")
-    day = F.substring(checked, 9, 2).cast("int")
-    return _calendar_date(year, month, day)
+    year = F.substring(text, 1, 4).try_cast("int")
+    month = F.substring(text, 6, 2).try_cast("int")
+    day = F.substring(text, 9, 2).try_cast("int")
+    return _calendar_date(text.rlike(ISO_DATE_TEXT), year, month, day)
 
 
 def compact_date(c: ColumnOrName) -> Column:
@@ -60,11 +61,10 @@ def compact_date(c: ColumnOrName) -> Column:
     """
     # Plain integer arithmetic instead of a per-value date-format parse.
     v = as_column(c).try_cast("bigint")
-    in_range = v.between(10000101, 99991231)
-    year = F.when(in_range, F.floor(v / 10000)).cast("int")
-    month = F.when(in_range, F.floor(v / 100) % 100).cast("int")
-    day = F.when(in_range, v % 100).cast("int")
-    return _calendar_date(year, month, day)
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    return _calendar_date(v.between(10000101, 99991231), year, month, day)
 
 
 def date_literal(value: str | _dt.date) -> Column:

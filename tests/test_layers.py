@@ -169,3 +169,21 @@ def test_gate_over_a_lake_matches_the_gate_over_extracts(spark, lake, sf001):
     stored = rows(quality_report(stored_rule_tables(spark, lake), today="2030-01-01"))
     direct = rows(quality_gate(spark, sf001, today="2030-01-01"))
     assert stored == direct
+
+
+def test_csv_sources_keep_padding_and_read_empty_fields_as_null(spark, tmp_path):
+    from starloom.plans.jobs.layers import bronze_from_csv
+
+    marketing = tmp_path / "source_marketing"
+    marketing.mkdir()
+    # Made-up rows for the test: padded text, the text N/A, an empty field.
+    (marketing / "Salesperson.csv").write_text(
+        "salesperson_id, Name ,region,quota\r\nSP1, Ann ,N/A,10\r\nSP2,Bo,,20\r\n"
+    )
+    lake = str(tmp_path / "lake")
+    report = bronze_from_csv(spark, str(tmp_path), lake, T).collect()
+    assert [(r.source_system, r.table_name, r.row_count) for r in report] == [("marketing", "salesperson", 2)]
+    landed = spark.read.parquet(f"{lake}/bronze/marketing/salesperson")
+    assert landed.columns == ["salesperson_id", "name", "region", "quota", "_ingest_ts", "_source_system"]
+    got = sorted(tuple(r) for r in landed.select("salesperson_id", "name", "region", "quota").collect())
+    assert got == [("SP1", " Ann ", "N/A", 10), ("SP2", "Bo", None, 20)]

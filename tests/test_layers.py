@@ -187,3 +187,20 @@ def test_csv_sources_keep_padding_and_read_empty_fields_as_null(spark, tmp_path)
     assert landed.columns == ["salesperson_id", "name", "region", "quota", "_ingest_ts", "_source_system"]
     got = sorted(tuple(r) for r in landed.select("salesperson_id", "name", "region", "quota").collect())
     assert got == [("SP1", " Ann ", "N/A", 10), ("SP2", "Bo", None, 20)]
+
+
+def test_publish_settings_from_session_options(spark):
+    keys = ["spark.starloom.publish.host", "spark.starloom.publish.database", "spark.starloom.publish.port",
+            "spark.starloom.publish.schema"]
+    # Connection settings are made up for the test.
+    values = ["db.example", "warehouse", "6543", "Gold_Mixed"]
+    for k, v in zip(keys, values):
+        spark.conf.set(k, v)
+    try:
+        settings = PublishSettings.from_conf(spark)
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    assert settings.missing() == ["user", "password"]
+    assert settings.jdbc_url() == "jdbc:postgresql://db.example:6543/warehouse"
+    assert settings.quoted_schema() == '"Gold_Mixed"'

@@ -118,3 +118,25 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark, capsys):
     assert hinted(spark.range(1).join(bounded_broadcast(small), "id"))
     assert not hinted(spark.range(1).join(bounded_broadcast(big, max_rows=50), "id"))
     assert not hinted(spark.range(1).join(bounded_broadcast(small, max_bytes=1000), "id"))
+
+
+def test_run_concurrently_waits_for_all_and_raises_the_first_failure(spark):
+    import pytest
+
+    from starloom.runtime import run_concurrently
+
+    done = []
+
+    def ok(name):
+        def task():
+            done.append(name)
+            return name.upper()
+        return task
+
+    def boom():
+        raise ValueError("first")
+
+    assert run_concurrently({"a": ok("a"), "b": ok("b")}) == {"a": "A", "b": "B"}
+    with pytest.raises(ValueError, match="first"):
+        run_concurrently({"x": boom, "c": ok("c")})
+    assert "c" in done

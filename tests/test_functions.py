@@ -107,3 +107,32 @@ def test_prefer_keeps_empty_text(spark):
 def test_normalize_columns(spark):
     df = spark.createDataFrame([(1, 2)], "` ID ` int, `Sub Cat` int")
     assert normalize_columns(df).columns == ["id", "sub cat"]
+
+
+def test_unparsed_sales_dates_on_odd_values(spark):
+    from starloom.plans.reports.sales import unparsed_sales_dates
+
+    # Made-up yyyyMMdd values: missing, zero, an impossible day, too short, out of range, fine.
+    values = [None, 0, 20230230, 2019032, 20510101, 18991231, 20240101]
+    df = spark.createDataFrame([(v, 20240101, None) for v in values],
+                               "sls_order_dt int, sls_ship_dt int, sls_due_dt int")
+    got = {r.column_name: (r.rows, r.null_values, r.unreadable, r.out_of_range)
+           for r in unparsed_sales_dates(df).collect()}
+    assert got == {
+        "sls_order_dt": (7, 1, 3, 2),
+        "sls_ship_dt": (7, 0, 0, 0),
+        "sls_due_dt": (7, 7, 0, 0),
+    }
+
+
+def test_stamp_appends_audit_columns(spark):
+    import datetime
+
+    from starloom.operators import stamp
+
+    at = datetime.datetime(2026, 1, 2, 3, 4, 5)
+    df = spark.createDataFrame([(1,), (2,)], "id int")
+    fixed = stamp(df, "crm", at)
+    assert fixed.columns == ["id", "_ingest_ts", "_source_system"]
+    assert {tuple(r) for r in fixed.select("_ingest_ts", "_source_system").collect()} == {(at, "crm")}
+    assert stamp(df, "erp").where(F.col("_ingest_ts").isNull()).count() == 0

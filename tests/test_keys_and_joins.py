@@ -140,3 +140,31 @@ def test_run_concurrently_waits_for_all_and_raises_the_first_failure(spark):
     with pytest.raises(ValueError, match="first"):
         run_concurrently({"x": boom, "c": ok("c")})
     assert "c" in done
+
+
+def test_uncategorised_products_include_null_codes(spark):
+    from starloom.plans.reports.sales import uncategorised_products
+
+    products = spark.createDataFrame(
+        [("A_B", "K1"), ("X_Y", "K2"), ("X_Y", "K2"), ("X_Y", "K3"), (None, "K4")],
+        "category_id string, product_key string",
+    )
+    categories = spark.createDataFrame([("A_B",), ("a_b",)], "category_id string")
+    got = {r.category_id: (r.product_rows, r.product_keys) for r in uncategorised_products(products, categories).collect()}
+    assert got == {"X_Y": (3, 2), None: (1, 1)}
+
+
+def test_credited_revenue_null_group_only_for_orders_without_known_keys(spark):
+    from starloom.plans.reports.sales import credited_revenue
+
+    sales = spark.createDataFrame(
+        [("SO1", 10.0), ("SO1", 5.0), ("SO2", 7.0), ("SO3", None), ("SO4", 1.0)], "order_num string, sales_amount double"
+    )
+    bridge = spark.createDataFrame(
+        [("A", "SO1"), ("ZZ", "SO1"), ("A", "SO1"), ("ZZ", "SO2"), ("B", "SO3")], "salesperson_id string, order_num string"
+    )
+    dim = spark.createDataFrame([("A", 1, "Ann"), ("A", 2, "Ann B"), ("B", 3, "Bo")],
+                                "salesperson_id string, salesperson_key bigint, name string")
+    got = {r.salesperson_key: (r.name, r.revenue, r.lines, r.orders)
+           for r in credited_revenue(sales, bridge, dim, "salesperson_id", "salesperson_key", ["name"]).collect()}
+    assert got == {2: ("Ann B", 15.0, 2, 1), 3: ("Bo", None, 1, 1), None: (None, 8.0, 2, 2)}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from starloom.llm.segment_table import SegmentTable
-from starloom.llm.tables import list_column, read_table, tokenizer_file, utf8
+from starloom.llm.tables import list_column, lists, read_table, slices, tokenizer_file, utf8
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
@@ -51,7 +51,7 @@ def word_table(model: bytes) -> SegmentTable:
         ids = pieces.encode([word.decode() for word in words], num_threads=1)
         return [array("H", found if word else [marker]).tobytes() for word, found in zip(words, ids)]
 
-    return SegmentTable(segment)
+    return SegmentTable(segment, capacity=300_000)
 
 
 def marked_words(text: bytes) -> list[bytes]:
@@ -82,7 +82,7 @@ def encode_pieces(docs: DataFrame, text_col: str = "text", ids_col: str = "piece
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(model.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [np.frombuffer(table.encode(marked_words(text)), "<u2") for text in utf8(batch.column(text_col))]
             yield pa.RecordBatch.from_arrays([*batch.columns, list_column(ids)], names=[*names, ids_col])
 
@@ -98,8 +98,8 @@ def decode_pieces(encoded: DataFrame, ids_col: str = "piece_ids", text_col: str
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = processor(model.value)
-        for batch in batches:
-            texts = [pieces.decode(ids) if ids else "" for ids in batch.column(ids_col).to_pylist()]
+        for batch in slices(batches):
+            texts = [pieces.decode(ids.tolist()) if len(ids) else "" for ids in lists(batch.column(ids_col))]
             columns = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=[*names, text_col])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.tables import shuffle_partitions, utf8
 
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 2
 
 
 def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:

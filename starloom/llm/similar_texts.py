@@ -10,10 +10,12 @@ that share a leading shingle in every order are verified.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -24,6 +26,7 @@ from starloom.llm.tables import list_column, read_table, stored, utf8
 WORDS = 5
 PERCENT = 75
 ORDERS = 3
+PARITY_WORDS = 8
 UNSEEN = 99  # the class of shingles whose number of texts isn't looked up: last in every order
 
 
@@ -57,6 +60,16 @@ def leading(keys: np.ndarray, classes: np.ndarray, count: int) -> list[np.ndarra
     return found
 
 
+def parities(keys: np.ndarray) -> np.ndarray:
+    """Whether each of a few hundred hash buckets holds an odd number of shingles, packed.
+
+    The bits in which two sets differ are at most as many as the shingles that
+    only one of them has.
+    """
+    odd = np.bincount((mixed(keys) >> np.uint64(20)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view("int64")
+
+
 def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ``n_shingles`` and, if it can link with any other, its set and leading shingles.
 
@@ -67,7 +80,7 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def describe(table: pa.Table, shared: pa.Table) -> pa.Table:
         known = SharedKeys(shared, n)
-        sizes, digests, sets, firsts, alone = [], [], [], [[] for _ in range(ORDERS)], []
+        sizes, digests, sets, firsts, odd, common = [], [], [], [[] for _ in range(ORDERS)], [], []
         for text in utf8(table["text"].combine_chunks()):
             keys = shingles(text)
             even = keys & np.uint64(1) == 0
@@ -79,63 +92,76 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             sizes.append(len(even))
             digests.append(hashlib.md5(keys.tobytes()).hexdigest() if possible else None)
             sets.append(keys.view("int64"))
-            alone.append(int(np.count_nonzero(classes == 0)))
+            odd.append(parities(keys))
+            common.append(float(classes[classes != UNSEEN].sum()) / max(1, len(keys)))
             for order, first in enumerate(leading(keys, classes, len(keys) - least + 1)):
                 firsts[order].append(first.view("int64"))
         return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                         "digest": pa.array(digests, pa.string()), "n_alone": pa.array(alone, pa.int64()),
-                         "shingles": list_column(sets, "int64"),
+                         "digest": pa.array(digests, pa.string()), "commonness": pa.array(common, pa.float64()),
+                         "shingles": list_column(sets, "int64"), "parities": list_column(odd, "int64"),
                          **{f"first_{i}": list_column(found, "int64") for i, found in enumerate(firsts)}})
 
     firsts = ", ".join(f"first_{i} array<long>" for i in range(ORDERS))
     shared = shared_keys(blocks, n, lambda text: looked_up(shingles(text)))
     return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        describe, f"doc_id long, n_shingles long, digest string, n_alone long, shingles array<long>, {firsts}")
+        describe, "doc_id long, n_shingles long, digest string, commonness double, shingles array<long>, "
+                  f"parities array<long>, {firsts}")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of set numbers whose similarity reaches the threshold."""
+    """The pairs ``a``, ``b`` of set numbers whose similarity reaches the threshold.
+
+    They must share a leading shingle in every order before all shingles are compared.
+    """
+    firsts = [f"first_{i}" for i in range(ORDERS)]
+
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+        return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in (*firsts, "shingles")))
 
     both = pairs.join(side("a"), "a").join(side("b"), "b")
+    for first in firsts:
+        both = both.where(F.arrays_overlap(f"{first}_a", f"{first}_b"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return both.where(common * 100 >= union * PERCENT).select("a", "b")
 
 
+def may_link(one: str, other: str) -> Column:
+    """Whether sizes and parities leave room for a link between two sets."""
+    sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    differing = reduce(add, (F.bit_count(F.get(f"{one}.parities", F.lit(i)).bitwiseXOR(
+        F.get(f"{other}.parities", F.lit(i)))) for i in range(PARITY_WORDS)))
+    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT)
+            & (differing * (100 + PERCENT) <= (sizes[0] + sizes[1]) * (100 - PERCENT)))
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """The components of the distinct sets: ``node``, ``root`` for each set with a link.
 
     First every set is compared with one central set for each leading shingle:
-    the one with the smallest share of shingles of its own, usually the text
-    that others were copied from. That joins most groups. Then all other pairs
-    that share a leading shingle in every order, and are not joined yet, are
-    verified too; so no link that would join two groups is lost.
+    the one whose shingles the most texts hold, usually the text that others
+    were copied from. That joins most groups. Then all other pairs that share a
+    leading shingle, and are not joined yet, are examined too; so no link that
+    would join two groups is lost.
     """
-    leads = stored(sets.select("node", "n_shingles", (F.col("n_alone") / F.col("n_shingles")).alias("alone"), F.explode(
-        F.array(*(F.struct(F.lit(1 << i).alias("order"), F.col(f"first_{i}").alias("keys")) for i in range(ORDERS)))
-    ).alias("lead")).select("node", "n_shingles", "alone", "lead.order", F.explode("lead.keys").alias("key")), "leads")
-
-    first = leads.where("order = 1")
-    centres = first.groupBy("key").agg(F.min(F.struct("alone", "node", "n_shingles")).alias("centre"),
-                                       F.count("*").alias("n")).where("n > 1")
-    similar_size = F.least("n_shingles", "other_size") * 100 >= F.greatest("n_shingles", "other_size") * PERCENT
-    stars = (first.join(stored(centres, "centres"), "key")
-             .withColumns({"a": F.col("centre.node"), "other_size": F.col("centre.n_shingles")})
-             .where((F.col("a") != F.col("node")) & similar_size).select("a", F.col("node").alias("b")).distinct())
+    leads = stored(sets.select(F.struct("node", "n_shingles", "parities").alias("one"), "commonness",
+                               F.explode("first_0").alias("key")), "leads")
+    centres = stored(leads.groupBy("key").agg(F.max(F.struct("commonness", "one")).alias("best"), F.count("*").alias("n"))
+                     .where("n > 1").select("key", F.col("best.one").alias("other")), "centres")
+    stars = (leads.join(centres, "key").where((F.col("one.node") != F.col("other.node")) & may_link("one", "other"))
+             .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
     links = stored(verified(stars, sets), "links")
     roots = connected_components(links)
 
-    placed = leads.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = (placed.groupBy("order", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("order", "key"))
-    open_leads = stored(placed.join(split, ["order", "key"], "left_semi"), "open-leads")
-    other = open_leads.select("order", "key", F.col("node").alias("b"), F.col("root").alias("other_root"),
-                              F.col("n_shingles").alias("other_size"))
-    pairs = (open_leads.join(other, ["order", "key"]).where((F.col("root") < F.col("other_root")) & similar_size)
-             .groupBy(F.col("node").alias("a"), "b").agg(F.bit_or("order").alias("orders"))
-             .where(F.col("orders") == (1 << ORDERS) - 1).select("a", "b"))
+    placed = (leads.withColumn("node", F.col("one.node")).join(roots, "node", "left")
+              .select("key", "one", F.coalesce("root", "node").alias("root")))
+    split = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("key"))
+    left = stored(placed.join(split, "key", "left_semi"), "open-leads")
+    right = left.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"))
+    pairs = (left.join(right, (left["key"] == right["key"]) & (F.col("root") < F.col("other_root"))
+                       & may_link("one", "other"))
+             .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
     return connected_components(links.unionByName(verified(pairs, sets)))
 
 

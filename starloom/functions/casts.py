@@ -45,7 +45,7 @@ def trailing_int(c: ColumnOrName) -> Column:
     ``EXTCU0000000042`` gives 42; ``CU0000000042X`` (no final digit) and
     numbers too large for 32 bits give NULL.
     """
-    digits = F.regexp_extract(as_column(c), r"([0-9]+)$", 1)
+    digits = F.regexp_extract(as_column(c), r"([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

@@ -18,7 +18,7 @@ from starloom.functions._col import ColumnOrName, as_column
 # (HH:mm, HH:mm:ss or HH:mm:ss.fraction). Outer spaces are removed first.
 ISO_DATE_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 )
 
 

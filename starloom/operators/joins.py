@@ -40,14 +40,14 @@ def bounded_broadcast(
 ) -> DataFrame:
     """Mark ``df`` for broadcast when its size is checked to be under both bounds.
 
-    The rows are counted (reading at most ``max_rows + 1`` of them); use it on
-    materialised or small inputs. Above either bound the frame is returned
+    The rows are counted, each task sending one number; use it on materialised
+    or small inputs. Above either bound the frame is returned
     unchanged and Spark plans a shuffle join.
     """
     limit = min(max_rows, max_bytes // row_width(df))
     if limit <= 0:
         return df
-    if df.limit(limit + 1).count() <= limit:
+    if df.count() <= limit:
         return F.broadcast(df)
     return df
 

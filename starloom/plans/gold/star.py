@@ -12,7 +12,7 @@ check and fall back to shuffle joins when they outgrow it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,11 +97,13 @@ DIMENSION_BUILDERS = {
 }
 
 
-def build_dimensions(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four dimensions; their key assignments run as concurrent jobs."""
+def build_dimensions(
+    silver: Mapping[str, DataFrame], names: Iterable[str] = tuple(DIMENSION_BUILDERS)
+) -> dict[str, DataFrame]:
+    """The named dimensions (default: all four); their key assignments run as concurrent jobs."""
     return run_concurrently(
         {name: (lambda build=build, entity=entity: build(silver[entity])) for name, (build, entity) in
-         DIMENSION_BUILDERS.items()}
+         DIMENSION_BUILDERS.items() if name in names}
     )
 
 

@@ -56,7 +56,7 @@ def _written_count(spark: SparkSession, path: str, **labels: str) -> DataFrame:
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 # Bronze.

@@ -30,6 +30,7 @@ from starloom.plans.jobs.layers import (
 from starloom.plans.jobs.publish import PublishSettings, publish_gold
 from starloom.plans.quality.rules import Today
 from starloom.runtime import new_run_dir
+from starloom.sources.extracts import EXTRACTS, split_name
 
 REFRESH_SCHEMA = "layer string, table_name string, row_count bigint"
 
@@ -69,6 +70,10 @@ def full_refresh_run(
     # Collect the tiny per-table reports as each layer finishes, so a later
     # failure cannot hide what was already written.
     rows = [tuple(r) for r in bronze.collect()]
+    landed = {table for _, table, _ in rows}
+    missing = [name for name in EXTRACTS if ".".join(split_name(name)) not in landed]
+    if missing:
+        raise FileNotFoundError(f"{source} lacks {', '.join(missing)}; the silver tables would be built from old rows")
     silver = build_silver_layer(spark, lake, order_buckets)
     rows += [(SILVER, r["entity"], r["row_count"]) for r in silver.collect()]
     gold = build_gold_layer(spark, lake, order_buckets=order_buckets)

@@ -8,7 +8,7 @@ builds the whole warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,19 +54,18 @@ def layer_tables(spark: SparkSession, folder: str, layer: str) -> LazyTables:
 def gold_tables(silver: Mapping[str, DataFrame], versions: str = "all") -> LazyTables:
     """Lazily built dimensions and fact over silver entities.
 
-    The first request for any gold table builds all four dimensions at once,
-    as concurrent jobs.
+    A dimension is built when it is first asked for; the fact needs all four.
     """
     built: dict[str, DataFrame] = {}
 
-    def dims() -> dict[str, DataFrame]:
-        if not built:
-            built.update(star.build_dimensions(silver))
+    def dims(names: Iterable[str] = tuple(star.DIMENSIONS)) -> dict[str, DataFrame]:
+        missing = [name for name in names if name not in built]
+        built.update(star.build_dimensions(silver, missing))
         return built
 
     def fact() -> DataFrame:
         return star.sales_fact(silver["sales"], dims(), silver["salesperson_sales"], silver["sales_discount"], versions)
 
-    builders: dict[str, Callable[[], DataFrame]] = {name: (lambda name=name: dims()[name]) for name in star.DIMENSIONS}
+    builders: dict[str, Callable[[], DataFrame]] = {name: (lambda name=name: dims([name])[name]) for name in star.DIMENSIONS}
     builders["fact_sales"] = fact
     return LazyTables(builders)

@@ -14,6 +14,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 
+BUCKETS = "buckets"
+
+
 def table_name(lake: str, layer: str, entity: str) -> str:
     """A catalog name unique to one lake folder and table."""
     digest = hashlib.sha1(lake.rstrip("/").encode()).hexdigest()[:12]
@@ -24,10 +27,11 @@ def write_bucketed(df: DataFrame, path: str, name: str, key: str, buckets: int)
     """Replace the table at ``path`` with ``buckets`` files hashed and sorted on ``key``.
 
     The rows are first shuffled into the buckets, so each bucket is one file
-    however many tasks produced the rows.
+    however many tasks produced the rows. The files' schema keeps the count.
     """
     (
         df.repartition(buckets, key)
+        .withMetadata(key, {BUCKETS: buckets})
         .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
@@ -37,9 +41,19 @@ def write_bucketed(df: DataFrame, path: str, name: str, key: str, buckets: int)
 
 
 def read_bucketed(spark: SparkSession, path: str, name: str, key: str, buckets: int) -> DataFrame:
-    """The bucketed table at ``path``, registering it under ``name`` if this session lacks it."""
+    """The bucketed table at ``path``, registering it under ``name`` if this session lacks it.
+
+    Raises ValueError if the table was written with another number of buckets.
+    """
+    schema = spark.read.parquet(path).schema
+    written = schema[key].metadata.get(BUCKETS)
+    if written != buckets:
+        raise ValueError(f"{path} has {written} buckets of {key}, not {buckets}")
+    if spark.catalog.tableExists(name):
+        details = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if details.get("Num Buckets") != str(buckets):
+            spark.sql(f"DROP TABLE {name}")  # the entry only; the files stay
     if not spark.catalog.tableExists(name):
-        schema = spark.read.parquet(path).schema
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         location = path.replace("'", "\\'")
         spark.sql(

@@ -35,16 +35,19 @@ def list_children(spark: SparkSession, folder: str) -> list[tuple[str, str, bool
     return sorted(entries)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             multiline: bool = False) -> DataFrame:
     """A CSV file or folder of CSV parts with a header row.
 
     Types are inferred unless ``schema`` is given (declare it for large
     inputs: inference costs a full extra pass). Empty fields read as NULL;
-    padding and text such as ``N/A`` are kept.
+    padding and text such as ``N/A`` are kept. A quote within a quoted cell is
+    written twice. Cells may hold line breaks only with ``multiline``, which
+    stops Spark from splitting a file.
     """
     reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
         "ignoreTrailingWhiteSpace", False
-    )
+    ).option("escape", '"').option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -19,6 +19,7 @@ from starloom.operators.checks import (
 )
 from starloom.operators.joins import (
     bounded_broadcast,
+    combine_bridges,
     bridge_keys,
     enrich,
     key_lookup,
@@ -33,6 +34,7 @@ __all__ = [
     "add_surrogate_key",
     "bad_keys",
     "bounded_broadcast",
+    "combine_bridges",
     "bridge_keys",
     "conform",
     "count_key_violations",

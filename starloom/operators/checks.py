@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal
 from starloom.functions.text import has_outer_spaces
+from starloom.operators.joins import bounded_broadcast
 
 DateBound = _dt.date | str | Column | None
 
@@ -110,19 +111,15 @@ def duplicates(df: DataFrame, key: str) -> DataFrame:
     return groups.where(F.col("rows") > 1)
 
 
-def _parent_keys(parent: DataFrame, parent_on: str, flag: str) -> DataFrame:
-    # distinct() pre-aggregates map-side, shrinking the shuffle of a large parent.
-    return (
-        parent.select(F.col(parent_on).alias("_parent_on"))
-        .where(F.col("_parent_on").isNotNull())
-        .distinct()
-        .withColumn(flag, F.lit(True))
-    )
+def _parent_keys(parent: DataFrame, parent_on: str) -> DataFrame:
+    """The distinct parent values, broadcast or stored, so that a hot child value can be split."""
+    keys = parent.select(F.col(parent_on).alias("_parent_on")).where(F.col("_parent_on").isNotNull())
+    return bounded_broadcast(keys.distinct())
 
 
 def orphans(child: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None) -> DataFrame:
     """Child rows whose ``on`` equals no parent value; NULL is an orphan."""
-    keys = parent.select(F.col(parent_on or on).alias("_parent_on")).distinct()
+    keys = _parent_keys(parent, parent_on or on)
     return child.join(keys, child[on] == keys["_parent_on"], "left_anti")
 
 
@@ -134,7 +131,7 @@ def flag_orphans(
     out = child
     for i, (parent, child_on, parent_on) in enumerate(parents):
         flag = f"_hit_{i}"
-        keys = _parent_keys(parent, parent_on, flag)
+        keys = _parent_keys(parent, parent_on).withColumn(flag, F.lit(True))
         out = out.join(keys, out[child_on] == keys["_parent_on"], "left").drop("_parent_on")
         out = out.withColumn(f"_orphan_{i}", F.col(flag).isNull()).drop(flag)
     return out
@@ -191,7 +188,20 @@ def count_key_violations(df: DataFrame, key: str, null_fails: bool) -> DataFrame
 
 
 def count_orphans(child: DataFrame, parents: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Child rows orphaned from at least one parent, counted once."""
+    """Child rows orphaned from at least one parent, counted once.
+
+    For a single parent both tables are counted per key in one aggregate, which
+    combines a hot key before the shuffle and needs no join.
+    """
+    if len(parents) == 1:
+        parent, child_on, parent_on = parents[0]
+        known = parent.select(F.col(parent_on).alias("key"), F.lit(0).alias("n")).where(F.col("key").isNotNull())
+        keys = child.select(F.col(child_on).alias("key"), F.lit(1).alias("n")).unionByName(known)
+        groups = keys.groupBy("key").agg(F.sum("n").alias("rows"), F.min("n").alias("unknown"))
+        return groups.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("checked"),
+            F.coalesce(F.sum(F.col("rows") * F.col("unknown")), F.lit(0)).cast("bigint").alias("violations"),
+        )
     flagged = flag_orphans(child, parents)
     flags = [F.col(f"_orphan_{i}") for i in range(len(parents))]
     return count_rows_violating(flagged, _any(flags))

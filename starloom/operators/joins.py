@@ -1,32 +1,38 @@
 """Left joins that resolve natural keys, and size-checked broadcasts.
 
 NULL keys never match and duplicate right-hand keys multiply rows, as in SQL.
-Lookups are broadcast only after their row count has been checked against a
-bound; larger ones fall back to a shuffle join, where adaptive execution can
-still split skewed keys.
+Lookups are broadcast only after their size has been checked against a bound;
+larger ones are stored and joined by a shuffle. Adaptive execution splits a hot
+key only where nothing stands between the shuffles and their join, so the
+stored lookup also keeps its own aggregates out of the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import prefer
 from starloom.operators.keys import newest_per_key
+from starloom.runtime import stored
 
-# Lookups are broadcast only under both bounds: rows, and estimated bytes
-# (rows times the estimated width of one row).
+# Lookups are broadcast only under both bounds: rows, and bytes (measured for
+# text, estimated by type for the rest).
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
-# Estimated in-memory bytes per value, by type name (text assumed short).
+# Estimated in-memory bytes per value, by type name; text adds its own length.
 _VALUE_BYTES = {
-    "string": 32, "binary": 32, "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4,
+    "string": 16, "binary": 16, "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4,
     "long": 8, "float": 4, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16,
 }
 
+_TEXT = ("string", "binary")
+
 VERSIONS = ("all", "latest")
 
 
@@ -40,16 +46,16 @@ def bounded_broadcast(
 ) -> DataFrame:
     """Mark ``df`` for broadcast when its size is checked to be under both bounds.
 
-    The rows are counted, each task sending one number; use it on materialised
-    or small inputs. Above either bound the frame is returned
-    unchanged and Spark plans a shuffle join.
+    Rows and text bytes are summed, each task sending one row of totals. Above
+    either bound the frame is stored and Spark plans a shuffle join.
     """
-    limit = min(max_rows, max_bytes // row_width(df))
-    if limit <= 0:
-        return df
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
+    if max_rows > 0:
+        texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in _TEXT]
+        text_bytes = F.sum(reduce(add, texts, F.lit(0)).cast("bigint"))
+        rows, text = df.agg(F.count(F.lit(1)), F.coalesce(text_bytes, F.lit(0))).first()
+        if rows <= max_rows and rows * row_width(df) + text <= max_bytes:
+            return F.broadcast(df)
+    return stored(df, "lookup")
 
 
 def merge_sources(
@@ -155,3 +161,15 @@ def resolve_via(
     keys = bridge_keys(bridge, via, dim, on, key, dim_on, versions, max_broadcast_rows)
     keys = keys.withColumnRenamed(via, "_via")
     return fact.join(keys, fact[via] == keys["_via"], "left").drop("_via")
+
+
+def combine_bridges(one: DataFrame, other: DataFrame, via: str) -> DataFrame:
+    """Two bridges as one: every pair of their rows per ``via``, NULL where one has no row.
+
+    Joining a fact to the result gives the same rows as joining it to both in
+    turn, with one join. NULL values of ``via`` match nothing and are left out.
+    """
+    one, other = one.where(F.col(via).isNotNull()), other.where(F.col(via).isNotNull())
+    # Two joins, since adaptive execution splits hot keys of these but not of a full outer join.
+    return one.join(other, via, "left").unionByName(
+        other.join(one.select(via), via, "left_anti"), allowMissingColumns=True)

@@ -5,9 +5,10 @@ code point; see ``add_surrogate_key``), so the highest surrogate of a natural
 key is its newest row and a rerun reproduces every key.
 
 The fact starts from silver sales and drops no line. Both bridges are resolved
-to surrogates first and joined on order_num back to back, so the large fact is
-shuffled once on order_num; the dimensions are broadcast after a row-count
-check and fall back to shuffle joins when they outgrow it.
+to surrogates and combined first, so the sales are joined once on order_num;
+that table and the dimensions are broadcast after a size check. Beyond it they
+are stored and joined by a shuffle, in which a hot order, customer or product
+is split over several tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import BROADCAST_ROW_LIMIT, resolve_key, resolve_via
+from starloom.operators.joins import (BROADCAST_ROW_LIMIT, bounded_broadcast, bridge_keys, combine_bridges,
+                                      resolve_key, resolve_via)
 from starloom.operators.keys import add_surrogate_key
 from starloom.plans.silver.entities import silver_from_extracts
 from starloom.runtime import run_concurrently
@@ -114,6 +116,7 @@ def sales_fact(
     sales_discount: DataFrame,
     versions: str = "all",
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Silver sales with customer, product, salesperson and discount surrogates.
 
@@ -121,16 +124,20 @@ def sales_fact(
     product versions, duplicate customers and repeated bridge rows multiply
     lines. ``versions='latest'`` resolves each natural key to its highest
     surrogate; bridge rows still multiply. Unknown or NULL values give NULL
-    keys. The discount never changes sales_amount.
+    keys. The discount never changes sales_amount. With ``bucketed`` the sales
+    and both bridges are stored in buckets of order_num, and are joined in turn
+    without any shuffle.
     """
-    fact = resolve_via(
-        sales, salesperson_sales, "order_num", dims["dim_salesperson"], "salesperson_id", "salesperson_key",
-        versions=versions, max_broadcast_rows=max_broadcast_rows,
-    )
-    fact = resolve_via(
-        fact, sales_discount, "order_num", dims["dim_discount"], "discount_id", "discount_key",
-        versions=versions, max_broadcast_rows=max_broadcast_rows,
-    )
+    options = {"versions": versions, "max_broadcast_rows": max_broadcast_rows}
+    salesperson = ("order_num", dims["dim_salesperson"], "salesperson_id", "salesperson_key")
+    discount = ("order_num", dims["dim_discount"], "discount_id", "discount_key")
+    if bucketed:
+        fact = resolve_via(sales, salesperson_sales, *salesperson, **options)
+        fact = resolve_via(fact, sales_discount, *discount, **options)
+    else:
+        keys = combine_bridges(bridge_keys(salesperson_sales, *salesperson, **options),
+                               bridge_keys(sales_discount, *discount, **options), "order_num")
+        fact = sales.join(bounded_broadcast(keys, max_broadcast_rows), "order_num", "left")
     fact = resolve_key(
         fact, dims["dim_customers"], "customer_id", "customer_sk", out="customer_key",
         versions=versions, max_broadcast_rows=max_broadcast_rows,

@@ -191,7 +191,8 @@ def build_gold_layer(
     remove_own_folders(spark, scratch)
     parts = [_written_count(spark, layer_path(lake, GOLD, name), table_name=name) for name in star.DIMENSIONS]
     dims = {name: read_table(spark, lake, GOLD, name) for name in star.DIMENSIONS}
-    fact = star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"], versions)
+    fact = star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"], versions,
+                           bucketed=bool(order_buckets))
     target = layer_path(lake, GOLD, "fact_sales")
     write_parquet(fact, target)
     parts.append(_written_count(spark, target, table_name="fact_sales"))

@@ -80,12 +80,27 @@ class JdbcSink:
     def target(self, table: str) -> str:
         return f"{self.settings.quoted_schema()}.{table}"
 
+    def connect(self):
+        """A connection from the driver class, which may come from ``spark.jars``.
+
+        Only the thread's class loader sees those jars, and DriverManager
+        ignores drivers that other loaders brought.
+        """
+        s = self.settings
+        jvm = self.spark.sparkContext._jvm
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        login = jvm.java.util.Properties()
+        login.setProperty("user", s.user)
+        login.setProperty("password", s.password)
+        conn = loader.loadClass(s.driver).newInstance().connect(s.jdbc_url(), login)
+        if conn is None:
+            raise ValueError(f"{s.driver} does not accept the URL {s.jdbc_url()}")
+        return conn
+
     def ensure_schema(self) -> None:
         """Create the schema if the database does not list it (one DDL statement)."""
         s = self.settings
-        jvm = self.spark.sparkContext._jvm
-        jvm.java.lang.Class.forName(s.driver)
-        conn = jvm.java.sql.DriverManager.getConnection(s.jdbc_url(), s.user, s.password)
+        conn = self.connect()
         try:
             schemas = conn.getMetaData().getSchemas()
             existing = set()

@@ -109,12 +109,18 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, folder: str, settings: PublishSettings | None = None, sink=None) -> DataFrame:
-    """Build the lake, then publish it with the session's (or given) settings."""
+    """Build the lake, then publish it with the session's (or given) settings.
+
+    Nothing is built when settings are missing.
+    """
+    settings = settings or PublishSettings.from_conf(spark)
+    if settings.missing():
+        return publish_gold(spark, "", settings, sink)
     lake = new_run_dir(spark, "lake")
     bronze_from_extracts(spark, folder, lake).collect()
     build_silver_layer(spark, lake).collect()
     build_gold_layer(spark, lake).collect()
-    return publish_gold(spark, lake, settings or PublishSettings.from_conf(spark), sink)
+    return publish_gold(spark, lake, settings, sink)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,3 +131,56 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(sum(quantity) AS BIGINT) AS units,
        sum(sales_amount) AS revenue
 FROM silver_sales GROUP BY 1"""
+
+CUSTOMER_HISTORY = f"""WITH {GOLD_CTES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, created_date ORDER BY customer_sk DESC) AS rn,
+         count(*) OVER (PARTITION BY customer_id, created_date) AS records
+  FROM dim_customers WHERE customer_id IS NOT NULL),
+shown AS (
+  SELECT *, lead(created_date) OVER (PARTITION BY customer_id ORDER BY created_date NULLS FIRST) AS following
+  FROM ranked WHERE rn = 1)
+SELECT customer_sk, customer_id, customer_key, first_name, last_name, marital_status, gender, birth_date,
+       created_date AS valid_from, CAST(following - INTERVAL 1 DAY AS DATE) AS valid_to,
+       following IS NULL AS is_current, CAST(records AS BIGINT) AS records
+FROM shown
+UNION ALL
+SELECT customer_sk, customer_id, customer_key, first_name, last_name, marital_status, gender, birth_date,
+       created_date, NULL, true, 1
+FROM dim_customers WHERE customer_id IS NULL"""
+
+CUSTOMER_COHORT_RETENTION = f"""WITH {GOLD_CTES},
+used AS (SELECT customer_id, date_trunc('month', order_date) AS month, sales_amount FROM silver_sales
+         WHERE customer_id IS NOT NULL AND order_date BETWEEN DATE '1900-01-01' AND DATE '2050-01-01'),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM used GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY cohort)
+SELECT CAST(f.cohort AS DATE) AS cohort_month, CAST(date_diff('month', f.cohort, u.month) AS INT) AS months_since,
+       CAST(any_value(z.n) AS BIGINT) AS cohort_size, CAST(count(DISTINCT u.customer_id) AS BIGINT) AS active_customers,
+       count(DISTINCT u.customer_id) / any_value(z.n) AS retention, sum(u.sales_amount) AS revenue
+FROM used u JOIN firsts f ON u.customer_id = f.customer_id JOIN sizes z ON f.cohort = z.cohort
+GROUP BY 1, 2"""
+
+PRODUCT_PROFITABILITY = f"""WITH {GOLD_CTES},
+numbered AS (SELECT row_number() OVER () AS line, * FROM silver_sales),
+matched AS (
+  SELECT s.*, p.product_cost, row_number() OVER (
+    PARTITION BY s.line
+    ORDER BY p.start_date DESC NULLS LAST, p.product_id DESC NULLS LAST, p.product_cost DESC NULLS LAST) AS rn
+  FROM numbered s LEFT JOIN clean_products p ON s.product_key = p.product_key AND p.start_date <= s.order_date),
+lines AS (SELECT *, product_cost IS NOT NULL AND quantity IS NOT NULL AND sales_amount IS NOT NULL AS costed
+          FROM matched WHERE rn = 1)
+SELECT product_key, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE costed) AS BIGINT) AS costed_lines,
+       sum(sales_amount) FILTER (WHERE costed) AS revenue, sum(quantity * product_cost) FILTER (WHERE costed) AS cost,
+       sum(sales_amount) FILTER (WHERE costed) - sum(quantity * product_cost) FILTER (WHERE costed) AS gross_profit
+FROM lines GROUP BY product_key"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {GOLD_CTES},
+items AS (SELECT DISTINCT order_num, product_key FROM silver_sales
+          WHERE order_num IS NOT NULL AND product_key IS NOT NULL),
+per_product AS (SELECT product_key, count(*) AS n FROM items GROUP BY product_key),
+pairs AS (SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders
+          FROM items a JOIN items b ON a.order_num = b.order_num AND a.product_key < b.product_key GROUP BY 1, 2)
+SELECT product_a, product_b, CAST(orders AS BIGINT) AS orders, CAST(a.n AS BIGINT) AS orders_a,
+       CAST(b.n AS BIGINT) AS orders_b,
+       orders * (SELECT count(DISTINCT order_num) FROM items) / (a.n * b.n) AS lift
+FROM pairs JOIN per_product a ON product_a = a.product_key JOIN per_product b ON product_b = b.product_key"""

@@ -188,54 +188,38 @@ def _order_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def bridge_fanout(
-    sales: DataFrame,
-    salesperson_sales: DataFrame,
-    sales_discount: DataFrame,
-    dims: dict[str, DataFrame],
-) -> DataFrame:
+def bridge_fanout(sales: DataFrame, salesperson_sales: DataFrame, sales_discount: DataFrame) -> DataFrame:
     """Orders with several salesperson or discount bridge rows, and their fact lines.
 
-    Bridge rows and lines are counted per order; fact_lines counts the rows of
-    the latest-version fact for those orders, which is built only from their
-    own lines and bridge rows (an order's fact rows depend on nothing else).
+    With the newest dimension versions every bridge row gives one key, so an
+    order's fact lines are its sales lines times its rows in each bridge (one,
+    if it has none).
     """
-    lines = sales.groupBy("order_num").agg(F.count(F.lit(1)).alias("sales_lines"))
-    sp = salesperson_sales.groupBy("order_num").agg(F.count(F.lit(1)).alias("salesperson_rows"))
-    disc = sales_discount.groupBy("order_num").agg(F.count(F.lit(1)).alias("discount_rows"))
-    fanned = (
-        lines.join(sp, "order_num", "left")
-        .join(disc, "order_num", "left")
-        .withColumns(
-            {
-                "salesperson_rows": F.coalesce("salesperson_rows", F.lit(0)).cast("bigint"),
-                "discount_rows": F.coalesce("discount_rows", F.lit(0)).cast("bigint"),
-            }
+
+    def per_order(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("order_num").agg(F.count(F.lit(1)).alias(name))
+
+    none = F.lit(0).cast("bigint")
+    salesperson_rows, discount_rows = F.coalesce("salesperson_rows", none), F.coalesce("discount_rows", none)
+    return (
+        per_order(sales, "sales_lines")
+        .join(per_order(salesperson_sales, "salesperson_rows"), "order_num", "left")
+        .join(per_order(sales_discount, "discount_rows"), "order_num", "left")
+        .where((salesperson_rows > 1) | (discount_rows > 1))
+        .select(
+            "order_num",
+            "sales_lines",
+            salesperson_rows.alias("salesperson_rows"),
+            discount_rows.alias("discount_rows"),
+            (F.col("sales_lines") * F.greatest(salesperson_rows, F.lit(1)) * F.greatest(discount_rows, F.lit(1)))
+            .alias("fact_lines"),
         )
-        .where((F.col("salesperson_rows") > 1) | (F.col("discount_rows") > 1))
-    )
-    orders = bounded_broadcast(fanned.select("order_num"))
-
-    def only_fanned(df: DataFrame) -> DataFrame:
-        return df.join(orders, "order_num", "left_semi")
-
-    fact = star.sales_fact(only_fanned(sales), dims, only_fanned(salesperson_sales), only_fanned(sales_discount),
-                           "latest")
-    fact_lines = fact.groupBy("order_num").agg(F.count(F.lit(1)).alias("fact_lines"))
-    return fanned.join(fact_lines, "order_num", "left").select(
-        "order_num",
-        F.col("sales_lines").cast("bigint"),
-        "salesperson_rows",
-        "discount_rows",
-        F.coalesce("fact_lines", F.lit(0)).cast("bigint").alias("fact_lines"),
     )
 
 
 def order_bridge_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    silver = E.silver_from_extracts(spark, folder)
-    return bridge_fanout(
-        silver["sales"], silver["salesperson_sales"], silver["sales_discount"], star.build_dimensions(silver)
-    )
+    return bridge_fanout(E.silver_sales(spark, folder), E.silver_salesperson_sales(spark, folder),
+                         E.silver_sales_discount(spark, folder))
 
 
 def credited_revenue(

@@ -141,7 +141,8 @@ def test_bucketed_silver_gives_the_same_fact_without_shuffling_sales(spark, sf00
     try:
         silver = stored_silver(spark, path, order_buckets=4)
         dims = {name: df for name, df in stored_gold(spark, path).items() if name != "fact_sales"}
-        fact = star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"])
+        fact = star.sales_fact(silver["sales"], dims, silver["salesperson_sales"], silver["sales_discount"],
+                               bucketed=True)
         capsys.readouterr()
         fact.explain(mode="formatted")
         text = capsys.readouterr().out

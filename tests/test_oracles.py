@@ -10,6 +10,7 @@ from oracle import assert_same_rows
 from starloom.plans.gold import star
 from starloom.plans.quality import dq, exceptions
 from starloom.plans.reference_sql import reference_sql
+from starloom.plans.reports import customers, products
 from starloom.plans.reports import sales as reports
 from starloom.plans.silver import entities
 
@@ -45,6 +46,10 @@ QUERIES = {
     "fact_reconciliation": reports.fact_reconciliation,
     "customer_revenue": reports.customer_revenue,
     "monthly_sales_summary": reports.monthly_sales_summary,
+    "customer_history": customers.customer_history,
+    "customer_cohort_retention": customers.customer_cohort_retention,
+    "product_profitability": products.product_profitability,
+    "products_bought_together": products.products_bought_together,
     "quality_gate": dq.quality_gate,
 }
 QUERIES.update({rule.name: getattr(dq, rule.name) for rule in dq.RULES})

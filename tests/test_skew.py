@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import checks, joins
 from starloom.plans.gold.star import sales_fact
 from starloom.plans.reports.sales import credited_revenue
 
@@ -75,3 +76,31 @@ def test_credited_revenue_under_a_hot_order(hot_session):
     assert got[2] == (hot_lines, 1)
     total_lines = sum(lines for lines, _ in got.values())
     assert total_lines == sales.count() + hot_lines
+
+
+def split_joins(df, capsys):
+    """How many joins of the executed plan had a hot partition split."""
+    df.collect()
+    capsys.readouterr()
+    df.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    return final.count("SortMergeJoin(skew=true)")
+
+
+@pytest.mark.parametrize("versions", ["all", "latest"])
+def test_hot_order_and_hot_customer_are_split(hot_session, capsys, versions):
+    sales, dims, sp, dk = tables(hot_session)
+    sales = sales.repartition(8).withColumn("customer_id", F.when(F.col("customer_id") != 7, F.col("customer_id")))
+    fact = sales_fact(sales, dims, sp, dk, versions, max_broadcast_rows=0)
+    assert split_joins(fact, capsys) >= 2
+
+
+def test_hot_and_null_children_are_split(hot_session, capsys, monkeypatch):
+    monkeypatch.setattr(checks, "bounded_broadcast", lambda df: joins.bounded_broadcast(df, max_rows=0))
+    # Made-up rows: a third without a key, a third with one hot key.
+    key = F.when(F.col("id") % 3 == 1, F.lit(1)).when(F.col("id") % 3 == 2, F.col("id"))
+    child = hot_session.range(0, 30000, 1, 8).select(key.alias("k"), F.col("id").alias("row"))
+    parent = hot_session.range(0, 15000).withColumnRenamed("id", "k")
+    flagged = checks.flag_orphans(child, [(parent, "k", "k")])
+    assert split_joins(flagged, capsys) == 1
+    assert flagged.where("_orphan_0").count() == 10000 + 5000

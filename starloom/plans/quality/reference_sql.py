@@ -221,3 +221,55 @@ SELECT f.* FROM fact_sales f
 WHERE f.customer_key IS NULL OR f.product_key IS NULL
    OR NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_sk = f.customer_key)
    OR NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_sk = f.product_key)"""
+
+
+# Accepted and quarantined rows: single-row rules first, then repeated ids, then bridge rows.
+
+
+def _checked(table: str, rules: dict[str, str], key_rule: str = "", key: str = "", order: tuple[str, ...] = ()) -> str:
+    """A WITH-list entry ``checked_<table>``: its rows with the first rule they break."""
+    cases = " ".join(f"WHEN {predicate} THEN '{rule}'" for rule, predicate in rules.items())
+    marked = f"SELECT *, CASE {cases} END AS broken FROM {table}"
+    if not key_rule:
+        return f"checked_{table} AS (SELECT *, broken AS found FROM ({marked}))"
+    newest_first = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (
+        f"checked_{table} AS (SELECT *, coalesce(broken, CASE WHEN {key} IS NULL OR place > 1 THEN '{key_rule}' END) "
+        f"AS found FROM (SELECT *, row_number() OVER (PARTITION BY broken IS NULL, {key} ORDER BY {newest_first}) "
+        f"AS place FROM ({marked})))"
+    )
+
+
+def _unknown(col: str, parent: str) -> str:
+    return (f"({col} IS NULL OR {col} NOT IN (SELECT {col} FROM checked_{parent} "
+            f"WHERE found IS NULL AND {col} IS NOT NULL))")
+
+
+_CHECKED = ",\n".join([
+    _checked("clean_crm_customers", {"Q2": _untrimmed("customer_key")}, "Q1", "customer_id",
+             ("created_date", "customer_key", "first_name", "last_name", "marital_status", "gender")),
+    _checked("clean_products", {"Q4": _untrimmed("product_name"), "Q5": "product_cost IS NULL OR product_cost < 0",
+                                "Q6": "start_date > end_date"}, "Q3", "product_id",
+             ("product_key", "start_date", "product_name", "product_cost", "product_line", "end_date")),
+    _checked("silver_sales", {
+        "Q7": _outside(["order_date", "ship_date", "due_date"], "DATE '1900-01-01'", "DATE '2050-01-01'"),
+        "Q8": "order_date > ship_date OR order_date > due_date",
+        "Q9": "sales_amount IS NULL OR quantity IS NULL OR price IS NULL OR sales_amount <= 0 OR quantity <= 0 "
+              "OR price <= 0 OR sales_amount <> CAST(quantity AS DOUBLE) * price"}),
+    _checked("clean_erp_customers", {"Q10": _outside(["birth_date"], "DATE '1924-01-01'", TODAY)}),
+    _checked("clean_categories", {"Q11": _untrimmed("category", "subcategory", "maintenance")}),
+    _checked("silver_salesperson", {"Q13": _untrimmed("name", "region", "email")}, "Q12", "salesperson_id",
+             ("name", "region", "email")),
+    _checked("silver_discount", {"Q15": "discount_percent IS NULL OR discount_percent < 0 OR discount_percent > 100"},
+             "Q14", "discount_id", ("description", "discount_percent", "active")),
+    _checked("silver_salesperson_sales", {"Q16": _unknown("salesperson_id", "silver_salesperson"),
+                                          "Q17": _unknown("order_num", "silver_sales")}),
+    _checked("silver_sales_discount", {"Q18": _unknown("discount_id", "silver_discount"),
+                                       "Q19": _unknown("order_num", "silver_sales")}),
+])
+
+SILVER_QUARANTINE = f"WITH {ALL_CTES},\n{_CHECKED}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, found AS rule_id, CAST(count(*) AS BIGINT) AS rows FROM checked_{table} GROUP BY found"
+    for table in (*dict.fromkeys(table for _, table, _ in _SILVER_RULES.values()),
+                  "silver_salesperson_sales", "silver_sales_discount")
+)

@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same_rows
 from starloom.plans.gold import star
-from starloom.plans.quality import dq, exceptions
+from starloom.plans.quality import dq, exceptions, quarantine
 from starloom.plans.reference_sql import reference_sql
 from starloom.plans.reports import customers, products
 from starloom.plans.reports import sales as reports
@@ -51,6 +51,7 @@ QUERIES = {
     "product_profitability": products.product_profitability,
     "products_bought_together": products.products_bought_together,
     "quality_gate": dq.quality_gate,
+    "silver_quarantine": quarantine.silver_quarantine,
 }
 QUERIES.update({rule.name: getattr(dq, rule.name) for rule in dq.RULES})
 QUERIES.update({name: getattr(exceptions, name) for name in (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import shuffle_partitions, utf8
 
 BLOCKS_PER_PARTITION = 2
+MARK = 128  # the bit of a class that says the key is marked
 
 
 def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
@@ -32,20 +33,25 @@ def addresses(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
 
 
-def shared_keys(blocks: DataFrame, n: int, keys_of: Callable[[bytes], np.ndarray]) -> DataFrame:
+def shared_keys(blocks: DataFrame, n: int, keys_of: Callable, marks: bool = False) -> DataFrame:
     """For each block, the addresses of its keys that several texts hold.
 
     ``keys_of`` gives a text's distinct keys. Rows hold ``block``, ``bucket``,
     the sorted lower halves in ``keys``, and in ``classes`` the rounded binary
     logarithm of each key's number of texts. Two keys with one address count as
-    the same, so a few keys may be listed that only one text holds.
+    the same, so a few keys may be listed that only one text holds. With
+    ``marks``, ``keys_of`` gives two arrays, the second with the keys to mark;
+    a key that any text marks has the bit ``MARK`` in its class everywhere.
     """
     def send(table: pa.Table) -> pa.Table:
-        found = [addresses(keys_of(text), n) for text in utf8(table["text"].combine_chunks())]
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        found = [keys_of(text) for text in utf8(table["text"].combine_chunks())]
+        found, marked = zip(*found) if marks else (found, [])
+        keys, counts = np.unique(addresses(np.concatenate(found), n), return_counts=True)
         owners, starts = np.unique(keys >> np.uint64(32), return_index=True)
         ends = np.append(starts[1:], len(keys))
-        low, counts = keys.astype("<u4"), np.minimum(counts, 255).astype("u1")
+        low, counts = keys.astype("<u4"), np.minimum(counts, MARK - 1 if marks else 255).astype("u1")
+        if marks:
+            counts[np.searchsorted(keys, np.unique(addresses(np.concatenate(marked), n)))] |= MARK
         return pa.table({
             "bucket": pa.array(owners.astype("int32")),
             "block": pa.array(np.full(len(owners), table["block"][0].as_py(), "int32")),
@@ -56,8 +62,10 @@ def shared_keys(blocks: DataFrame, n: int, keys_of: Callable[[bytes], np.ndarray
         parts = [np.frombuffer(keys, "<u4") for keys in table["keys"].to_pylist()]
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "u1")
         _, place = np.unique(np.concatenate(parts), return_inverse=True)
-        texts = np.bincount(place, counts)[place]
+        texts = np.bincount(place, counts & (MARK - 1) if marks else counts)[place]
         classes, ends = np.rint(np.log2(texts)).astype("u1"), np.cumsum([len(part) for part in parts])
+        if marks:
+            classes[np.bincount(place, counts >= MARK)[place] > 0] |= MARK
         keys, found = [], []
         for part, end in zip(parts, ends):
             several = texts[end - len(part):end] > 1

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starloom.llm import (decontamination, nearest_vectors, personal_data, repeated_passages, sentence_pieces,
                           shard_balance, similar_texts, token_shards, toxicity, warc)
+from starloom.llm.shared_keys import text_blocks
 from starloom.llm.suffix_array import prefix_words, suffix_array
 from starloom.llm.tables import tokenizer_file
 from starloom.llm.wavelet import WaveletMatrix
@@ -153,7 +154,8 @@ def test_suffixes_are_sorted():
         assert sorted(order) == list(range(len(text))) and prefixes == sorted(prefixes)
 
 
-def test_repeated_passages_against_every_string(docs):
+@pytest.mark.parametrize("crowd", [1, 3, repeated_passages.CROWD])
+def test_repeated_passages_against_every_string(docs, crowd):
     rows = [(2 ** 63 - 1 if doc_id is None else doc_id, text.encode()) for doc_id, text in pairs(docs)]
     first = {}
     for doc_id, text in rows:
@@ -166,11 +168,23 @@ def test_repeated_passages_against_every_string(docs):
             if first[text[i:i + 50]] < doc_id:
                 gone[i:i + 50] = b"\1" * 50
         want.append((doc_id, sum(gone), bytes(c for c, g in zip(text, gone) if not g)))
-    got = repeated_passages.remove_repeated_passages(docs).collect()
+    got = repeated_passages.remove_repeated_passages(docs, crowd=crowd).collect()
     assert sorted(want) == sorted((2 ** 63 - 1 if r["doc_id"] is None else r["doc_id"], r["n_removed"],
                                    bytes(r["kept"])) for r in got)
 
 
+def test_strings_around_a_common_passage_are_spread(spark):
+    """Made-up texts that share nothing but one passage."""
+    rng = random.Random(8)
+    passage = " ".join(rng.choices(WORDS, k=20))
+    rows = [(i, f"{rng.getrandbits(300):x} {passage} {rng.getrandbits(300):x}") for i in range(8000)]
+    blocks, n = text_blocks(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    sent = repeated_passages.strings_to_compare(blocks, n).groupBy("bucket").agg(
+        F.sum(F.length("data") + F.length("hashes")).alias("size")).collect()
+    sizes = [row["size"] for row in sent]
+    assert len(sizes) == n and max(sizes) < 2 * sum(sizes) / n
+
+
 def test_personal_data_spans_and_masks(spark):
     """Made-up addresses and numbers."""
     texts = ["a@b.com%x@y.zz", "😀 1.2.3.4.5.6.7.8 999.1.1.1 x 4242 4242 4242 4242", "+1 (017) 555-7713--", None, "",

@@ -244,6 +244,15 @@ def test_operators_take_empty_tables(spark, tmp_path):
     assert [result.count() for result in results] == [0] * len(results)
 
 
+def test_pipeline_rejects_what_the_classifier_calls_toxic(spark, sf001, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "train_toxicity", lambda labelled: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity",
+                        lambda docs, weights, score_col: docs.withColumn(score_col, F.col("doc_id") / 10))
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    kept = corpus_pipeline.reject_toxic(spark, docs, sf001).collect()
+    assert {row["doc_id"] for row in kept} == {i for i in range(10) if i / 10 < toxicity.THRESHOLD}
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     columns = spark.read.parquet(f"{sf001}/documents.parquet").columns
     result = corpus_pipeline.run(spark, sf001)

@@ -86,12 +86,13 @@ def fit_weights(texts: list[str], toxic: np.ndarray, steps: int = 300, penalty:
 
 def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                    sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Train on at most ``sample_rows`` labelled texts, chosen by a hash of the text.
+    """Train on at most ``sample_rows`` different labelled texts, chosen by a hash of the text.
 
+    Copies with the same label count once, so they can't displace other texts.
     Rows without a text or a label are left out. The fit runs in one task.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")).dropna()
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows)
+    sample = rows.distinct().orderBy(F.xxhash64("text"), "label").limit(sample_rows)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []

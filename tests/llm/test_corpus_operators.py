@@ -135,6 +135,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= row["score"] <= 1 for row in toxicity.score_toxicity(odd, weights).collect())
 
 
+def test_copies_of_a_text_take_one_place_in_the_toxicity_sample(spark):
+    """Made-up insults in made-up texts."""
+    rng = random.Random(6)
+    rows = [(" ".join(rng.choices(WORDS, k=20)) + " grumpf" * (i % 2), i % 2) for i in range(200)]
+    texts = spark.createDataFrame(rows, "text string, toxic int")
+    first = texts.orderBy(F.xxhash64("text")).first()
+    copies = spark.createDataFrame([first] * 300, texts.schema)
+    weights = toxicity.train_toxicity(texts.unionByName(copies), sample_rows=200)
+    assert (weights == toxicity.train_toxicity(texts, sample_rows=200)).all() and weights[:-1].any()
+
+
 def test_pieces_equal_the_library_s(docs):
     pieces = sentence_pieces.processor(tokenizer_file(sentence_pieces.MODEL))
     encoded = sentence_pieces.encode_pieces(docs)

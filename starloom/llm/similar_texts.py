@@ -1,10 +1,14 @@
-"""Exact similarity join of texts on their sets of word shingles.
+"""Groups of similar texts, by an exact comparison of their sets of word shingles.
 
 Two texts link when the Jaccard similarity of their shingle sets reaches 0.75.
 A pair can do so only if, in any order of all shingles, the two sets share one
 of their first few. Several orders are used at once: rare shingles come first
 in all of them, and ties are broken by a different hash in each. Only pairs
 that share a leading shingle in every order are verified.
+
+Only the groups are found, not all links: two sets that others have joined
+already may never be compared. So neither the linked pairs nor a document's
+number of links can be had from here.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.llm.decontamination import decontaminate
 from starloom.llm.personal_data import mask_personal_data
 from starloom.llm.sentence_pieces import encode_pieces
-from starloom.llm.similar_texts import similar_groups
+from starloom.llm.similar_texts import first_of_groups
 from starloom.llm.tables import read_table, stored
 from starloom.llm.toxicity import THRESHOLD, labelled_documents, score_toxicity, train_toxicity
 
@@ -28,9 +28,9 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; rows that repeat id and text stay once."""
-    kept = similar_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id"))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = first_of_groups(docs).withColumnRenamed("doc_id", "kept_id")
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (digest == F.col("text_md5")), "left_semi")
             .dropDuplicates(["doc_id", "text"]))
 
 

@@ -85,7 +85,8 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def describe(table: pa.Table, shared: pa.Table) -> pa.Table:
         known = SharedKeys(shared, n)
         sizes, digests, sets, firsts, odd, common = [], [], [], [[] for _ in range(ORDERS)], [], []
-        for text in utf8(table["text"].combine_chunks()):
+        texts = utf8(table["text"].combine_chunks())
+        for text in texts:
             keys = shingles(text)
             even = keys & np.uint64(1) == 0
             classes = np.full(len(keys), UNSEEN)
@@ -101,6 +102,7 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for order, first in enumerate(leading(keys, classes, len(keys) - least + 1)):
                 firsts[order].append(first.view("int64"))
         return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+                         "text_md5": pa.array([hashlib.md5(text).hexdigest() for text in texts], pa.string()),
                          "digest": pa.array(digests, pa.string()), "commonness": pa.array(common, pa.float64()),
                          "shingles": list_column(sets, "int64"), "parities": list_column(odd, "int64"),
                          **{f"first_{i}": list_column(found, "int64") for i, found in enumerate(firsts)}})
@@ -108,8 +110,8 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     firsts = ", ".join(f"first_{i} array<long>" for i in range(ORDERS))
     shared = shared_keys(blocks, n, lambda text: looked_up(shingles(text)))
     return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        describe, "doc_id long, n_shingles long, digest string, commonness double, shingles array<long>, "
-                  f"parities array<long>, {firsts}")
+        describe, "doc_id long, n_shingles long, text_md5 string, digest string, commonness double, "
+                  f"shingles array<long>, parities array<long>, {firsts}")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -169,26 +171,46 @@ def link_sets(sets: DataFrame) -> DataFrame:
     return connected_components(links.unionByName(verified(pairs, sets)))
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+def grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row: ``doc_id``, ``text_md5``, ``n_shingles``, ``component_id`` and ``root``.
 
-    Words are separated by ASCII white space and compared in lower case. Texts
-    that are NULL or without words have no shingles and link with nothing. Equal
-    sets are compared as one. Rows that repeat an id are documents of their own
-    under that id; a NULL id names no component but that of its equals.
+    ``root`` is the same for the rows of a group, and NULL for rows that link with nothing.
     """
     rows = stored(shingle_sets(docs, id_col, text_col), "shingle-sets")
     found = rows.where("digest IS NOT NULL").withColumn("node", F.xxhash64("digest"))
     smallest = found.groupBy("node").agg(F.min("doc_id").alias("least"))
     sets = stored(found.join(smallest, "node").where(F.col("doc_id").eqNullSafe(F.col("least")))
-                  .dropDuplicates(["node"]).drop("digest", "doc_id"), "distinct-sets")
+                  .dropDuplicates(["node"]).drop("digest", "doc_id", "text_md5"), "distinct-sets")
     roots = link_sets(sets)
     placed = sets.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.groupBy("root").agg(F.min("least").alias("component"))
-    named = stored(placed.join(names, "root").select("node", "component"), "components")
-    return (rows.select("doc_id", "n_shingles", F.when(F.col("digest").isNotNull(), F.xxhash64("digest")).alias("node"))
+    named = stored(placed.join(names, "root").select("node", "root", "component"), "components")
+    return (rows.select("doc_id", "text_md5", "n_shingles", F.when(F.col("digest").isNotNull(), F.xxhash64("digest")).alias("node"))
             .join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+            .select("doc_id", "text_md5", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "root"))
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+
+    Words are separated by ASCII white space and compared in lower case. Texts
+    that are NULL or without words have no shingles and link with nothing. Equal
+    sets are compared as one. Rows that repeat an id are documents of their own
+    under that id; a NULL id names no component but that of its equals.
+    """
+    return grouped_rows(docs, id_col, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row with the smallest id of each group, as ``doc_id`` and ``text_md5``.
+
+    Ids may repeat, so only both together name a row. NULL ids come last, and a
+    NULL text has the digest of an empty one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_md5")
+    return (grouped_rows(docs, id_col, text_col).withColumn("row", row)
+            .groupBy("root", F.when(F.col("root").isNull(), F.col("row")).alias("alone"))
+            .agg(F.min("row").alias("first")).select("first.doc_id", "first.text_md5"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

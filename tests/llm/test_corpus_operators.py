@@ -264,6 +264,14 @@ def test_pipeline_rejects_what_the_classifier_calls_toxic(spark, sf001, monkeypa
     assert {row["doc_id"] for row in kept} == {i for i in range(10) if i / 10 < toxicity.THRESHOLD}
 
 
+def test_pipeline_tells_rows_with_one_id_apart(spark, texts):
+    near = [text.replace(" ", " new ", 1) for text in texts[:3]]
+    rows = [(1, texts[0]), (2, texts[1]), (2, near[0]), (None, texts[2]), (None, near[2]), (None, near[1]), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(1, texts[0]), (2, texts[1]), (3, None)} < set(kept)
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     columns = spark.read.parquet(f"{sf001}/documents.parquet").columns
     result = corpus_pipeline.run(spark, sf001)

@@ -18,6 +18,7 @@ TABLES = (
     "crm_sales_details",
     "marketing_salesperson_sales",
     "marketing_sales_discount",
+    "events",
 )
 
 

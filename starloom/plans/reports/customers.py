@@ -1,4 +1,4 @@
-"""Customer reports: which record was in force when, and how well customers are retained."""
+"""Customer reports: which record was in force when, how well customers are retained, and how many are active."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from starloom.plans.silver import entities as E
 HISTORY_COLUMNS = ("customer_sk", "customer_id", "customer_key", "first_name", "last_name", "marital_status", "gender",
                    "birth_date", "valid_from", "valid_to", "is_current", "records")
 
+ACTIVE_DAYS = 28
+
 
 def customer_validity(dim_customers: DataFrame) -> DataFrame:
     """Each customer record with the days on which it was in force.
@@ -69,3 +71,31 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_retention(E.silver_sales(spark, folder))
+
+
+def active_customers(sales: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
+    """For every day from the first order to the last, how many customers ordered within the last ``days`` days.
+
+    An order makes its customer active for ``days`` days. Orders that follow in
+    that time prolong it, so only the days on which a customer becomes active
+    and inactive are counted, and added up over the calendar.
+    """
+    accepted = F.col("order_date").between(date_literal(SALES_DATES_FROM), date_literal(SALES_DATES_TO))
+    ordered = sales.where(F.col("customer_id").isNotNull() & accepted).select("customer_id", F.col("order_date").alias("day"))
+    own = Window.partitionBy("customer_id").orderBy("day")
+    gaps = ordered.distinct().select(
+        "day", F.datediff("day", F.lag("day").over(own)).alias("since"), F.datediff(F.lead("day").over(own), "day").alias("until"))
+    changes = gaps.select(F.explode(F.array(
+        F.struct("day", F.when(F.coalesce("since", F.lit(days + 1)) > days, 1).otherwise(0).alias("change")),
+        F.struct(F.date_add("day", days).alias("day"), F.when(F.coalesce("until", F.lit(days + 1)) > days, -1).otherwise(0)
+                 .alias("change")))).alias("at")).select("at.*").where("change <> 0")
+    # One row a day from here on.
+    daily = changes.groupBy("day").agg(F.sum("change").alias("change"))
+    span = ordered.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar.join(daily, "day", "left").select(
+        "day", F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("day")).alias("active_customers"))
+
+
+def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return active_customers(E.silver_sales(spark, folder))

@@ -184,3 +184,25 @@ SELECT product_a, product_b, CAST(orders AS BIGINT) AS orders, CAST(a.n AS BIGIN
        CAST(b.n AS BIGINT) AS orders_b,
        orders * (SELECT count(DISTINCT order_num) FROM items) / (a.n * b.n) AS lift
 FROM pairs JOIN per_product a ON product_a = a.product_key JOIN per_product b ON product_b = b.product_key"""
+
+ROLLING_ACTIVE_CUSTOMERS = f"""WITH {GOLD_CTES},
+ordered AS (SELECT DISTINCT customer_id, order_date FROM silver_sales
+            WHERE customer_id IS NOT NULL AND order_date BETWEEN DATE '1900-01-01' AND DATE '2050-01-01'),
+days AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS day FROM ordered)
+SELECT day, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers
+FROM days LEFT JOIN ordered ON order_date BETWEEN day - 27 AND day GROUP BY day"""
+
+SALES_CUBE = f"""WITH {GOLD_CTES},
+categories AS (SELECT product_key, max_by(coalesce(category, ''), product_sk) AS category FROM dim_products
+               WHERE product_key IS NOT NULL GROUP BY product_key),
+sellers AS (SELECT salesperson_id, max(salesperson_key) AS salesperson_key FROM dim_salesperson GROUP BY salesperson_id),
+regions AS (SELECT order_num, max(salesperson_key) AS salesperson_key
+            FROM silver_salesperson_sales JOIN sellers USING (salesperson_id) GROUP BY order_num),
+lines AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, nullif(c.category, '') AS category,
+                 d.region, sales_amount, customer_id
+          FROM silver_sales s LEFT JOIN categories c USING (product_key) LEFT JOIN regions r ON s.order_num = r.order_num
+          LEFT JOIN dim_salesperson d ON r.salesperson_key = d.salesperson_key)
+SELECT order_month, category, region, grouping(order_month) = 1 AS all_months, grouping(category) = 1 AS all_categories,
+       grouping(region) = 1 AS all_regions, sum(sales_amount) AS revenue, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM lines GROUP BY CUBE (order_month, category, region)"""

@@ -10,7 +10,7 @@ from oracle import assert_same_rows
 from starloom.plans.gold import star
 from starloom.plans.quality import dq, exceptions, quarantine
 from starloom.plans.reference_sql import reference_sql
-from starloom.plans.reports import customers, products
+from starloom.plans.reports import cube, customers, products
 from starloom.plans.reports import sales as reports
 from starloom.plans.silver import entities
 
@@ -50,6 +50,8 @@ QUERIES = {
     "customer_cohort_retention": customers.customer_cohort_retention,
     "product_profitability": products.product_profitability,
     "products_bought_together": products.products_bought_together,
+    "rolling_active_customers": customers.rolling_active_customers,
+    "sales_cube": cube.sales_cube,
     "quality_gate": dq.quality_gate,
     "silver_quarantine": quarantine.silver_quarantine,
 }

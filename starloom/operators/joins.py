@@ -42,20 +42,24 @@ def row_width(df: DataFrame) -> int:
 
 
 def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT, derived: bool = False
 ) -> DataFrame:
     """Mark ``df`` for broadcast when its size is checked to be under both bounds.
 
     Rows and text bytes are summed, each task sending one row of totals. Above
-    either bound the frame is stored and Spark plans a shuffle join.
+    either bound the frame is stored and Spark plans a shuffle join. A
+    ``derived`` frame takes joins to make, so it is stored first, and measured
+    and joined from there.
     """
+    if derived:
+        df = stored(df, "lookup")
     if max_rows > 0:
         texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in _TEXT]
         text_bytes = F.sum(reduce(add, texts, F.lit(0)).cast("bigint"))
         rows, text = df.agg(F.count(F.lit(1)), F.coalesce(text_bytes, F.lit(0))).first()
         if rows <= max_rows and rows * row_width(df) + text <= max_bytes:
             return F.broadcast(df)
-    return stored(df, "lookup")
+    return df if derived else stored(df, "lookup")
 
 
 def merge_sources(

@@ -137,7 +137,7 @@ def sales_fact(
     else:
         keys = combine_bridges(bridge_keys(salesperson_sales, *salesperson, **options),
                                bridge_keys(sales_discount, *discount, **options), "order_num")
-        fact = sales.join(bounded_broadcast(keys, max_broadcast_rows), "order_num", "left")
+        fact = sales.join(bounded_broadcast(keys, max_broadcast_rows, derived=True), "order_num", "left")
     fact = resolve_key(
         fact, dims["dim_customers"], "customer_id", "customer_sk", out="customer_key",
         versions=versions, max_broadcast_rows=max_broadcast_rows,

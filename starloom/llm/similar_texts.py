@@ -161,8 +161,11 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
     placed = (leads.withColumn("node", F.col("one.node")).join(roots, "node", "left")
               .select("key", "one", F.coalesce("root", "node").alias("root")))
-    split = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("key"))
+    # Long texts share hundreds of leading shingles. Of those that the same sets have, one brings all their pairs.
+    hashes = F.xxhash64("one.node"), F.xxhash64(F.lit(1), "one.node")
+    split = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                       *(F.bit_xor(value).alias(f"hash_{i}") for i, value in enumerate(hashes)))
+             .where("low < high").groupBy("n", "hash_0", "hash_1").agg(F.min("key").alias("key")).select("key"))
     left = stored(placed.join(split, "key", "left_semi"), "open-leads")
     right = left.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"))
     pairs = (left.join(right, (left["key"] == right["key"]) & (F.col("root") < F.col("other_root"))

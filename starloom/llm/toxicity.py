@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from starloom.llm.tables import read_table, slices, utf8
+from starloom.llm.tables import read_table, slices, stored, utf8
 
 ORDERS = (4, 5)
 BUCKETS = 1 << 20
 SAMPLE_ROWS = 12_000
 MIN_DEPENDENCE = 16.0  # of an n-gram on the label, as a log-likelihood ratio
 THRESHOLD = 0.3
+UNTRAINED = -20.0  # the intercept that makes every score nearly 0
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -49,12 +50,13 @@ def dependence(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
 def fit_weights(texts: list[str], toxic: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> np.ndarray:
     """A weight for each bucket, and the intercept at the end.
 
-    With labels of one kind only, the intercept alone tells their share.
+    With labels of one kind only, the intercept alone tells their share. Without
+    texts it says that nothing is toxic.
     """
     present = [np.unique(np.concatenate(list(ngram_buckets(text)))) for text in texts]
     weights = np.zeros(BUCKETS + 1)
     n_toxic = int(toxic.sum())
-    weights[-1] = np.log((n_toxic + 0.5) / (len(texts) - n_toxic + 0.5))
+    weights[-1] = np.log((n_toxic + 0.5) / (len(texts) - n_toxic + 0.5)) if texts else UNTRAINED
     if n_toxic in (0, len(texts)):
         return weights
     n_texts = np.array([len(texts) - n_toxic, n_toxic])
@@ -84,26 +86,44 @@ def fit_weights(texts: list[str], toxic: np.ndarray, steps: int = 300, penalty:
     return weights
 
 
-def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Train on at most ``sample_rows`` different labelled texts, chosen by a hash of the text.
+def labelled_sample(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                    id_col: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` and ``label`` of the different labelled texts with the smallest hashes, at most ``sample_rows``.
+
+    They are chosen by their hashes alone; then only their texts are fetched.
+    """
+    digest = F.xxhash64(text_col)
+    known = labels.select(id_col, F.col(label_col).cast("double").alias("label")).dropna()
+    hashes = docs.where(F.col(text_col).isNotNull()).select(id_col, digest.alias("digest"))
+    texts = stored(hashes.join(known, id_col).groupBy("digest", "label").agg(F.min(id_col).alias(id_col)), "labelled-hashes")
+    # Twice the share that is wanted is surely enough, so no task has to sort or send its whole part.
+    share = min(1.0, 2 * sample_rows / max(1, texts.count()))
+    low = texts.where(F.col("digest") <= int((share - 0.5) * 2 ** 64) - 1) if share < 1 else texts
+    chosen = low.orderBy("digest", "label").limit(sample_rows).withColumnRenamed("digest", "wanted")
+    return docs.join(F.broadcast(chosen), id_col).where(digest == F.col("wanted")).select(
+        F.col(text_col).alias("text"), "label").distinct()
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                   id_col: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
+    """Train on at most ``sample_rows`` different texts with their labels, chosen by a hash of the text.
 
     Copies with the same label count once, so they can't displace other texts.
     Rows without a text or a label are left out. The fit runs in one task.
+    Where nothing is labelled, the model finds no text toxic.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")).dropna()
-    sample = rows.distinct().orderBy(F.xxhash64("text"), "label").limit(sample_rows)
+    sample = labelled_sample(docs, labels, text_col, label_col, id_col, sample_rows)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, labels = [], []
+        texts, found = [], []
         for batch in batches:
             texts += batch.column(0).to_pylist()
-            labels += batch.column(1).to_pylist()
-        weights = fit_weights(texts, np.array(labels)).astype("float32").tobytes()
+            found += batch.column(1).to_pylist()
+        weights = fit_weights(texts, np.array(found)).astype("float32").tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([weights], pa.binary())], names=["weights"])
 
-    found = sample.coalesce(1).mapInArrow(fit, "weights binary").first()
-    return np.frombuffer(found["weights"], "float32")
+    found = sample.coalesce(1).sortWithinPartitions("text", "label").mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(found["weights"], "float32") if found else fit_weights([], np.array([]))
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
@@ -134,16 +154,15 @@ def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the toxicity labels that may be learned from."""
-    known = labels.select("doc_id", "toxic").where(~held_out()).dropna()
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def known_labels(labels: DataFrame) -> DataFrame:
+    """The toxicity labels that may be learned from."""
+    return labels.select("doc_id", "toxic").where(~held_out())
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether its label is held out, its toxicity score and the label predicted."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    weights = train_toxicity(labelled_documents(docs, read_table(spark, folder, "labels")))
+    weights = train_toxicity(docs, known_labels(read_table(spark, folder, "labels")))
     return score_toxicity(docs, weights).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

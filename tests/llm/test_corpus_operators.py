@@ -128,7 +128,7 @@ def test_toxicity_on_held_out_texts(spark):
             words[rng.randrange(40)] = "grumpf" + rng.choice(WORDS)
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    weights = toxicity.train_toxicity(labelled.where("doc_id < 400"))
+    weights = toxicity.train_toxicity(labelled.drop("toxic"), labelled.where("doc_id < 400"))
     scored = toxicity.score_toxicity(labelled.where("doc_id >= 400"), weights).collect()
     assert np.mean([(row["score"] >= 0.3) == bool(row["toxic"]) for row in scored]) > 0.95
     odd = spark.createDataFrame([(None,), ("",)], "text string")
@@ -139,11 +139,22 @@ def test_copies_of_a_text_take_one_place_in_the_toxicity_sample(spark):
     """Made-up insults in made-up texts."""
     rng = random.Random(6)
     rows = [(" ".join(rng.choices(WORDS, k=20)) + " grumpf" * (i % 2), i % 2) for i in range(200)]
-    texts = spark.createDataFrame(rows, "text string, toxic int")
-    first = texts.orderBy(F.xxhash64("text")).first()
-    copies = spark.createDataFrame([first] * 300, texts.schema)
-    weights = toxicity.train_toxicity(texts.unionByName(copies), sample_rows=200)
-    assert (weights == toxicity.train_toxicity(texts, sample_rows=200)).all() and weights[:-1].any()
+    texts = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    _, *first = texts.orderBy(F.xxhash64("text")).first()
+    both = texts.unionByName(spark.createDataFrame([(i, *first) for i in range(200, 500)], texts.schema))
+    weights = toxicity.train_toxicity(both, both, sample_rows=200)
+    assert (weights == toxicity.train_toxicity(texts, texts, sample_rows=200)).all() and weights[:-1].any()
+    few = toxicity.labelled_sample(both, both, sample_rows=50).collect()
+    assert {row["text"] for row in few} == {row["text"] for row in texts.orderBy(F.xxhash64("text")).limit(50).collect()}
+
+
+def test_without_labels_nothing_is_toxic(spark, docs):
+    labels = spark.createDataFrame([(1, None), (5000, 1)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, known)).select("score").collect()
+        assert len(scores) == docs.count() and all(0 <= row["score"] < 0.01 for row in scores)
+    none = docs.limit(0)
+    assert toxicity.score_toxicity(none, toxicity.train_toxicity(none, labels)).count() == 0
 
 
 def test_pieces_equal_the_library_s(docs):
@@ -256,7 +267,7 @@ def test_operators_take_empty_tables(spark, tmp_path):
 
 
 def test_pipeline_rejects_what_the_classifier_calls_toxic(spark, sf001, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "train_toxicity", lambda labelled: None)
+    monkeypatch.setattr(corpus_pipeline, "train_toxicity", lambda docs, labels: None)
     monkeypatch.setattr(corpus_pipeline, "score_toxicity",
                         lambda docs, weights, score_col: docs.withColumn(score_col, F.col("doc_id") / 10))
     docs = spark.range(10).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))

@@ -16,12 +16,12 @@ from starloom.llm.personal_data import mask_personal_data
 from starloom.llm.sentence_pieces import encode_pieces
 from starloom.llm.similar_texts import first_of_groups
 from starloom.llm.tables import read_table, stored
-from starloom.llm.toxicity import THRESHOLD, labelled_documents, score_toxicity, train_toxicity
+from starloom.llm.toxicity import THRESHOLD, known_labels, score_toxicity, train_toxicity
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones doesn't call toxic."""
-    weights = train_toxicity(labelled_documents(docs, read_table(spark, sf_dir, "labels")))
+    weights = train_toxicity(docs, known_labels(read_table(spark, sf_dir, "labels")))
     scored = score_toxicity(docs, weights, score_col="toxicity_score")
     return scored.where(F.col("toxicity_score") < THRESHOLD).select(docs.columns)
 

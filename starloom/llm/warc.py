@@ -2,16 +2,24 @@
 
 ``register(spark)`` adds the format ``warc``. Each record is a gzip member of
 its own. Reading plans one partition for each file, parses a record's headers
-first and skips the payloads of records that filters rule out.
+first and skips the payloads of records that filters rule out. Archives of other
+programs are read too; where their records state no compressed length, skipped
+payloads are inflated but not kept.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import posixpath
+import re
+import struct
+import sys
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -32,6 +40,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 DATE = "1970-01-01T00:00:00Z"  # the input has no capture time
 REVISIT_BYTES = 100
 BATCH_BYTES = 8 << 20
+HEAD_BYTES = 4096  # inflated to see whether a record is wanted
+# A gzip header with the extra field "sl": the member's length, compressed and not.
+MEMBER = struct.Struct("<16sII")
+MEMBER_START = b"\x1f\x8b\x08\x04" + bytes(5) + b"\xff" + struct.pack("<H2sH", 12, b"sl", 8)
+TRAILER = struct.Struct("<II")
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 
 
 @dataclass
@@ -49,6 +63,14 @@ def one_line(value: str | None) -> str:
     return (value or "").replace("\r", " ").replace("\n", " ")
 
 
+def gzip_member(data: bytes) -> bytes:
+    """``data`` as a gzip member that states its own length, so that readers can pass over it."""
+    deflate = zlib.compressobj(1, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = deflate.compress(data) + deflate.flush()
+    return (MEMBER.pack(MEMBER_START, MEMBER.size + len(body) + TRAILER.size, len(data)) + body
+            + TRAILER.pack(zlib.crc32(data), len(data)))
+
+
 def record(row) -> bytes:
     """A record as one gzip member: WARC headers, HTTP headers and, unless it is a revisit, the payload."""
     payload = bytes(row["payload"] or b"")
@@ -59,37 +81,111 @@ def record(row) -> bytes:
     if row["record_type"] == "revisit":
         head["WARC-Profile"] = REVISIT_PROFILE
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
-    head_bytes = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode()
-    return gzip.compress(head_bytes + block + b"\r\n\r\n", compresslevel=1, mtime=0)
+    return gzip_member(f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
 
 
-def parse_headers(stream: BinaryIO) -> dict[str, str]:
-    """The headers up to the next empty line."""
-    headers = {}
-    while (line := stream.readline()).strip():
-        name, _, value = line.decode().partition(":")
-        headers[name.lower()] = value.strip()
-    return headers
+def parse_headers(stream: BinaryIO, limit: int = sys.maxsize) -> tuple[dict[str, str], int]:
+    """The headers up to the next empty line, or to ``limit`` bytes on, and the number of bytes read.
+
+    Lines that aren't UTF-8 are read as Latin-1; an indented line continues the one before it.
+    """
+    headers, name, size = {}, "", 0
+    while line := stream.readline(limit - size):
+        size += len(line)
+        if not line.strip():
+            break
+        try:
+            text = line.decode()
+        except UnicodeDecodeError:
+            text = line.decode("latin-1")
+        if text[0] in " \t" and name:
+            headers[name] += " " + text.strip()
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            headers[name] = value.strip()
+    return headers, size
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked HTTP body; one that was stored without its chunk sizes stays as it is."""
+    parts, at = [], 0
+    while found := CHUNK_SIZE.match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end():found.end() + size])
+        at = found.end() + size + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def header_values(head: dict[str, str]) -> dict[str, str | None]:
+    return {column: head.get(name.lower()) for column, name in HEADERS.items()}
+
+
+def matches(values: dict[str, str | None], wanted: dict[str, object]) -> bool:
+    return all(values[column] == value for column, value in wanted.items())
 
 
 def records(stream: BinaryIO, wanted: dict[str, object], payloads: bool) -> Iterator[tuple]:
-    """The records whose header columns equal ``wanted``; the payloads of all others are skipped."""
+    """The records whose header columns equal ``wanted``; the payloads of all others are skipped.
+
+    The payload of an HTTP message is its body without chunk sizes; that of any
+    other record is its whole block. A revisit has none, and its size is the one
+    that its HTTP headers state, or NULL.
+    """
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
-        head = parse_headers(stream)
-        values = {column: head.get(name.lower()) for column, name in HEADERS.items()}
-        left = int(head["content-length"])
-        if any(values[column] != value for column, value in wanted.items()):
+        head, _ = parse_headers(stream)
+        values = header_values(head)
+        left = int(head.get("content-length", 0))
+        if not matches(values, wanted):
             stream.seek(left, 1)
             continue
-        start = stream.tell()
-        stream.readline()
-        size = int(parse_headers(stream)["content-length"])
-        left -= stream.tell() - start
-        payload = stream.read(left) if payloads and values["record_type"] != "revisit" else None
-        stream.seek(left if payload is None else 0, 1)
-        yield *values.values(), size, payload
+        http = {}
+        if head.get("content-type", "").lower().startswith("application/http"):
+            left -= len(stream.readline(left))
+            http, size = parse_headers(stream, left)
+            left -= size
+        chunked = "chunked" in http.get("transfer-encoding", "").lower()
+        if values["record_type"] == "revisit":
+            stated = http.get("content-length", "")
+            stream.seek(left, 1)
+            yield *values.values(), int(stated) if stated.isdecimal() else None, None
+        elif payloads or chunked:
+            payload = joined_chunks(stream.read(left)) if chunked else stream.read(left)
+            yield *values.values(), len(payload), payload if payloads else None
+        else:
+            stream.seek(left, 1)
+            yield *values.values(), left, None
+
+
+def archive_streams(file: BinaryIO, wanted: dict[str, object]) -> Iterator[BinaryIO]:
+    """The inflated content of an archive, a stream for each gzip member that states its length.
+
+    Such a member is inflated only as far as its headers if ``wanted`` rules it
+    out. From the first member that states no length, the rest is one stream.
+    """
+    while start := file.read(MEMBER.size):
+        if not start.startswith(MEMBER_START) or len(start) < MEMBER.size:
+            file.seek(-len(start), 1)
+            yield gzip.open(file)
+            return
+        _, length, _ = MEMBER.unpack(start)
+        data = start + file.read(length - len(start))
+        inflate = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        text = inflate.decompress(data, HEAD_BYTES) if wanted else b""
+        if b"\r\n\r\n" in text:
+            head, _ = parse_headers(io.BytesIO(text[text.index(b"\n") + 1:]))
+            if not matches(header_values(head), wanted):
+                continue
+        yield io.BytesIO(text + inflate.decompress(inflate.unconsumed_tail if wanted else data))
+
+
+def file_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it; Hadoop's names for S3 are known too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
 class WarcReader(DataSourceReader):
@@ -106,19 +202,20 @@ class WarcReader(DataSourceReader):
             yield condition
 
     def partitions(self) -> list[ArchiveFile]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = file_store(self.path)
         found = store.get_file_info(fs.FileSelector(root, allow_not_found=True))
         return [ArchiveFile(file.path) for file in found if file.path.endswith(".warc.gz")] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
             return
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = file_store(self.path)
         schema = pa.schema([*((column, pa.string()) for column in HEADERS),
                             ("payload_bytes", pa.int64()), ("payload", pa.binary())])
         rows, size = [], 0
-        with store.open_input_stream(partition.path, compression=None) as file, gzip.open(file) as stream:
-            for row in records(stream, self.wanted, self.payloads):
+        with io.BufferedReader(store.open_input_file(partition.path), BATCH_BYTES) as file:
+            for row in chain.from_iterable(records(stream, self.wanted, self.payloads)
+                                           for stream in archive_streams(file, self.wanted)):
                 rows.append(row)
                 size += len(row[-1] or b"")
                 if size >= BATCH_BYTES:
@@ -135,23 +232,22 @@ class WarcWriter(DataSourceWriter):
         self.path = options["path"]
 
     def write(self, rows) -> Written:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = file_store(self.path)
         store.create_dir(root)
         name = uuid.uuid4().hex
-        temporary, count = posixpath.join(root, f"{name}.tmp"), 0
+        temporary = posixpath.join(root, f"{name}.tmp")
         with store.open_output_stream(temporary, compression=None) as file:
             for row in rows:
                 file.write(record(row))
-                count += 1
         return Written(temporary, posixpath.join(root, f"{name}.warc.gz"))
 
     def commit(self, messages) -> None:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = file_store(self.path)
         for message in filter(None, messages):
             store.move(message.temporary, message.final)
 
     def abort(self, messages) -> None:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = file_store(self.path)
         for message in filter(None, messages):
             store.delete_file(message.temporary)
 

@@ -1,6 +1,8 @@
 """Every operator against a plain version on small rows, odd ones included."""
 
+import gzip
 import hashlib
+import io
 import random
 import re
 
@@ -103,6 +105,47 @@ def test_warc_round_trip_with_revisits_and_filters(spark, docs, tmp_path):
     assert revisits == sum(row["record_type"] == "revisit" for row in read.collect()) > 0
 
 
+def test_ordinary_archives_are_read(spark, tmp_path):
+    """A made-up archive with records as crawlers write them."""
+    def block(kind, content, more=b""):
+        return (b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <%s>\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n"
+                % (kind, kind, more, len(content), content))
+
+    http = b"Content-Type: application/http\r\n"
+    parts = [block(b"warcinfo", b"software: x\r\n", b"Content-Type: application/warc-fields\r\n"),
+             block(b"request", b"GET / HTTP/1.1\r\nHost: x.example\r\n\r\n", http),
+             block(b"response", b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\nbody", http
+                   + b"WARC-Target-URI: http://x.example/caf\xe9\r\n"),
+             block(b"response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding:\r\n chunked\r\n\r\n3\r\nabc\r\n2;x\r\nde\r\n0\r\n\r\n", http),
+             block(b"response", b"HTTP/1.1 204 No Content\r\nServer: x", http),
+             block(b"revisit", b"HTTP/1.1 200 OK\r\n\r\n", http), block(b"metadata", b"")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    (tmp_path / "b.warc.gz").write_bytes(warc.gzip_member(parts[0]) + gzip.compress(b"".join(parts[1:])))
+    (tmp_path / "c.warc.gz").write_bytes(b"")
+    warc.register(spark)
+    want = [("warcinfo", 13, b"software: x\r\n"), ("request", 0, b""), ("response", 4, b"body"), ("response", 5, b"abcde"),
+            ("response", 0, b""), ("revisit", None, None), ("metadata", 0, b"")]
+    read = spark.read.format("warc").load(str(tmp_path))
+    got = [(r["record_type"], r["payload_bytes"], None if r["payload"] is None else bytes(r["payload"]))
+           for r in read.collect()]
+    assert sorted(map(str, got)) == sorted(map(str, want * 2))
+    assert read.where("target_uri = 'http://x.example/café'").count() == 2
+    heads = spark.read.format("warc").option("payloads", "false").load(str(tmp_path)).where("record_type = 'response'")
+    assert sorted(row["payload_bytes"] for row in heads.collect()) == [0, 0, 4, 4, 5, 5]
+
+
+def test_unwanted_records_are_not_inflated():
+    """The made-up payload of the second record is damaged, which only inflating it would show."""
+    rows = [{"record_id": str(i), "record_type": "response", "target_uri": None, "payload_digest": None,
+             "refers_to": None, "payload_bytes": 200_000, "payload": random.Random(i).randbytes(200_000)} for i in (1, 2, 3)]
+    first, second, third = map(warc.record, rows)
+    file = io.BytesIO(first + second[:-1000] + bytes(1000) + third)
+    assert gzip.decompress(first).endswith(rows[0]["payload"] + b"\r\n\r\n")
+    wanted = {"record_id": "3"}
+    found = [row for stream in warc.archive_streams(file, wanted) for row in warc.records(stream, wanted, True)]
+    assert [row[-1] for row in found] == [rows[2]["payload"]]
+
+
 def test_benchmark_words_in_several_tables(spark, docs, texts):
     words = texts[3].split()
     items = [(7, re.sub("[a-z]", lambda m: m[0].upper(), " ".join(words[5:20]))), (8, "one"), (9, None), (10, "--"), (None, "one"), (11, "zz " * 12)]

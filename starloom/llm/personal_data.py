@@ -10,6 +10,7 @@ the classifier decides on the other proposals.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,7 @@ GAZETTEER = ("account", "address", "call", "card", "contact", "email", "fax", "h
              "mobile", "password", "phone", "secret", "tel", "telephone", "token", "user")
 VOTES = ("shape", "gazetteer", "context", "variety")
 CONTEXT = 24
+BLOCK = 256
 SPAN = "struct<start:int,rank:int,end:int,kind:string,base:boolean,votes:array<int>>"
 
 
@@ -70,26 +72,77 @@ def votes(kind: str, match: Column, before: Column, after: Column) -> Column:
     return F.array(*(vote.cast("int") for vote in (shape, gazetteer, context, variety)))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` names it, also in inner functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column],
+            emit: Callable[[Column, Column], Column], emitted: str) -> Column:
+    """``emit(state, item)`` for each item, the state before the first being ``start`` and then ``step(state, item)``.
+
+    ``emitted`` is the type of what ``emit`` gives. Items are taken in blocks,
+    since appending to an array copies it: the states between blocks are found
+    first, and only a block's own results are gathered one by one.
+    """
+    def blocks(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                           lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+
+    def states(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.array(start), lambda found, block: F.concat(
+            found, F.array(F.aggregate(block, F.element_at(found, -1), step))))
+
+    def results(block: Column, state: Column) -> Column:
+        first = F.struct(state.alias("state"), F.array().cast(f"array<{emitted}>").alias("found"))
+        return F.aggregate(block, first, lambda now, item: F.struct(
+            step(now["state"], item).alias("state"),
+            F.concat(now["found"], F.array(emit(now["state"], item).cast(emitted))).alias("found")),
+            lambda now: now["found"])
+
+    def joined(items: Column) -> Column:
+        return bound(blocks(items), lambda parts: F.flatten(F.zip_with(
+            parts, F.slice(states(parts), F.lit(1), F.size(parts)), results)))
+
+    return bound(items, lambda items: F.when(F.size(items) > 0, joined(items)).otherwise(
+        F.array().cast(f"array<{emitted}>")))
+
+
 def spans_of(kind: str, text: Column) -> Column:
     """The valid matches of one kind, left to right, in code points."""
-    gaps = F.split(text, PATTERNS[kind], -1)
-    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), F.lit(kind in BASE_KINDS).alias("base"),
-                        votes(kind, pair["match"], F.substring(pair["before"], -CONTEXT, CONTEXT),
-                              pair["after"]).alias("votes")).cast(SPAN)
-        found = F.when(valid(kind, pair["match"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.cast("int").alias("at"), found.alias("found"))
-
-    pairs = F.transform(matches, lambda match, i: F.struct(
-        match.alias("match"), F.get(gaps, i).alias("before"), F.substring(F.get(gaps, i + 1), 1, 1).alias("after")))
-    none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(HINTS[kind]), F.aggregate(pairs, start, step, lambda state: state["found"])).otherwise(none)
+    def length(pair: Column) -> Column:
+        return F.length(pair["before"]) + F.length(pair["match"])
+
+    def span(at: Column, pair: Column) -> Column:
+        start = at + F.length(pair["before"])
+        found = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (at + length(pair)).alias("end"),
+                         F.lit(kind).alias("kind"), F.lit(kind in BASE_KINDS).alias("base"),
+                         votes(kind, pair["match"], F.substring(pair["before"], -CONTEXT, CONTEXT),
+                               pair["after"]).alias("votes")).cast(SPAN)
+        return F.when(valid(kind, pair["match"]), found)
+
+    def pairs(gaps: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+        after = F.transform(F.slice(gaps, F.lit(2), F.size(gaps)), lambda gap: F.substring(gap, 1, 1))
+        zipped = F.arrays_zip(matches.alias("match"), gaps.alias("before"), after.alias("after"))
+        return F.slice(zipped, F.lit(1), F.size(gaps) - 1)
+
+    found = running(bound(F.split(text, PATTERNS[kind], -1), pairs), F.lit(0),
+                    lambda at, pair: at + length(pair), span, SPAN)
+    return F.when(text.rlike(HINTS[kind]), F.filter(found, lambda x: x.isNotNull())).otherwise(
+        F.array().cast(f"array<{SPAN}>"))
+
+
+def without_overlaps(spans: Column) -> Column:
+    """The sorted spans less those of further kinds that overlap one of a base kind."""
+    flagged = f"struct<span:{SPAN},free:boolean>"
+    ahead = running(spans, F.lit(0), lambda end, x: F.when(x["base"], F.greatest(end, x["end"])).otherwise(end),
+                    lambda end, x: F.struct(x.alias("span"), (x["base"] | (x["start"] >= end)).alias("free")), flagged)
+    behind = running(F.reverse(ahead), F.lit(2 ** 31 - 1),
+                     lambda start, x: F.when(x["span"]["base"], x["span"]["start"]).otherwise(start),
+                     lambda start, x: F.when(x["free"] & (x["span"]["base"] | (x["span"]["end"] <= start)), x["span"]),
+                     SPAN)
+    return F.reverse(F.filter(behind, lambda x: x.isNotNull()))
 
 
 def proposals(text: Column) -> Column:
@@ -98,10 +151,8 @@ def proposals(text: Column) -> Column:
     A proposal that overlaps one of the four base kinds is left out.
     """
     text = F.coalesce(text, F.lit(""))
-    base = F.concat(*(spans_of(kind, text) for kind in BASE_KINDS))
-    more = F.concat(*(spans_of(kind, text) for kind in KINDS[len(BASE_KINDS):]))
-    free = F.filter(more, lambda x: ~F.exists(base, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return F.array_sort(F.concat(base, free))
+    return bound(F.array_sort(F.concat(*(spans_of(kind, text) for kind in KINDS))), lambda spans: F.when(
+        F.exists(spans, lambda x: ~x["base"]), without_overlaps(spans)).otherwise(spans))
 
 
 def sigmoid(x: float) -> float:
@@ -168,24 +219,34 @@ def accepted(spans: Column, classifier: dict[str, list[float]]) -> Column:
     return F.filter(spans, keep)
 
 
-def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents with each span replaced by its kind in angle brackets; NULL texts stay NULL.
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with each of the sorted spans replaced by its kind in angle brackets.
 
     Where spans overlap, the first one is replaced and the rest of the others goes.
     """
-    classifier = train_span_classifier(docs.select(proposals(F.col(text_col)).alias("spans")))
-    text, spans = F.col(text_col), accepted(proposals(F.col(text_col)), classifier)
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        name = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"),
-                        F.concat(state["parts"], F.array(F.concat(gap, name))).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(spans, start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    return docs.withColumn(text_col, F.when(text.isNotNull(), masked)).select(docs.columns)
+    def cut(chars: Column, start: Column, end: Column) -> Column:
+        # Four bytes a character, so that a piece is found without reading what stands before it.
+        return F.decode(F.substring(chars, start * 4 + 1, F.greatest((end - start) * 4, F.lit(0))), "UTF-32")
+
+    def replaced(chars: Column) -> Column:
+        pieces = running(spans, F.lit(0), lambda at, x: F.greatest(at, x["end"]), lambda at, x: F.when(
+            x["start"] >= at, F.concat(cut(chars, at, x["start"]), F.lit("<"), x["kind"], F.lit(">"))).otherwise(""), "string")
+        last = F.array_max(F.transform(spans, lambda x: x["end"]))
+        return F.concat(F.array_join(pieces, ""), cut(chars, last, F.length(text)))
+
+    return F.when(F.size(spans) > 0, bound(F.encode(text, "UTF-32"), replaced)).otherwise(text)
+
+
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with personal data replaced by its kind, as ``masked`` does; NULL texts stay NULL.
+
+    The proposed spans are stored with the documents, since the classifier is trained on all of them first.
+    """
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), proposals(F.col(text_col)).alias("spans")),
+                  "personal-data")
+    classifier = train_span_classifier(rows)
+    text = bound(accepted(F.col("spans"), classifier), lambda spans: masked(F.col("doc")[text_col], spans))
+    return rows.select(*((text if name == text_col else F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def listed(spans: Column) -> Column:

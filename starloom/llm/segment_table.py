@@ -8,6 +8,7 @@ back by position.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import AnyStr
 
 WORD_LIMIT = 64  # longer words hardly repeat, so they are not kept
 
@@ -20,20 +21,22 @@ class SegmentTable:
     move to the new one. ``segment`` maps a list of words to their packed ids.
     """
 
-    def __init__(self, segment: Callable[[list[bytes]], Sequence[bytes]], capacity: int = 600_000):
+    def __init__(self, segment: Callable[[list[AnyStr]], Sequence[bytes]], capacity: int = 600_000):
         self.segment = segment
         self.capacity = capacity
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.recent: dict[AnyStr, bytes] = {}
+        self.older: dict[AnyStr, bytes] = {}
 
-    def encode(self, words: list[bytes]) -> bytes:
-        """The ids of all ``words``, joined in their order."""
+    def ids(self, words: list[AnyStr]) -> list[bytes]:
+        """The ids of each word."""
         found = list(map(self.recent.get, words))
-        if None in found:
-            found = self._complete(words, found)
-        return b"".join(found)
+        return self._complete(words, found) if None in found else found
+
+    def encode(self, words: list[AnyStr]) -> bytes:
+        """The ids of all ``words``, joined in their order."""
+        return b"".join(self.ids(words))
 
-    def _complete(self, words: list[bytes], found: list[bytes | None]) -> list[bytes]:
+    def _complete(self, words: list[AnyStr], found: list[bytes | None]) -> list[bytes]:
         missing = dict.fromkeys(word for word, ids in zip(words, found) if ids is None)
         unknown = []
         for word in missing:

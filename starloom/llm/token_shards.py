@@ -9,8 +9,11 @@ counting and search without decoding the shard.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,46 +29,60 @@ from starloom.runtime import new_run_dir
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SHARD_TOKENS = 1 << 21
+TABLE_WORDS = 600_000
+TABLE_PARTS = 300_000
+# Characters that mean the same to Python's patterns as to the tokenizer's, and how it cuts them.
+OTHER = re.compile("[^!-~À-ÖØ-öø-ÿ]")
+PIECE = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@[-`{-~]+")
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
+PROBE = "Ab, c.d's ÉTÉ 10-x'"
 SHARD_SCHEMA = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<int>, wavelet binary"
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The words between white space, with A-Z in lower case unless the text may hold a special token."""
+    return (text if b"<|" in text else text.lower()).split()
+
+
 @lru_cache(maxsize=2)
 def word_table(definition: bytes) -> SegmentTable:
-    """Ids of white-space separated words, for a tokenizer that drops white space.
+    """Ids of the words of ``words_of``, for a tokenizer that drops white space and case.
 
-    Words of ASCII letters go straight to the merge model, since normalising
-    and splitting would leave them as they are; so do those before one full
-    stop or comma.
+    A word not seen lately is cut as the tokenizer cuts it, and only parts not
+    seen lately are segmented. Letters need no normalising, so they go straight
+    to the merge model.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     full = Tokenizer.from_buffer(definition)
     merges = Tokenizer(full.model)
+    # How the merge model spells the bytes of letters beyond ASCII.
+    bytewise = ByteLevel(add_prefix_space=False, use_regex=False)
+    spelling = {i: bytewise.pre_tokenize_str(chr(i))[0][0] for i in range(ord("ß"), ord("ÿ") + 1)}
 
-    def ids(tokenizer, words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return [np.array(encoding.ids, "<u2").tobytes() for encoding in found]
+    def ids(tokenizer, parts: list[str]) -> list[bytes]:
+        return [array("H", found.ids).tobytes() for found in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    if full.get_vocab_size() > 1 << 16 or ids(full, [b"Ab, c."]) != [b"".join(ids(full, [b"ab", b",", b"c", b"."]))]:
-        raise ValueError("the tokenizer must drop white space and case and have at most 65,536 ids")
-    marks = dict(zip((b"", b".", b","), ids(full, [b"", b".", b","])))
+    def segment_parts(parts: list[str]) -> list[bytes]:
+        letters = [part for part in parts if LETTERS.fullmatch(part)]
+        found = dict(zip(letters, ids(merges, [part if part.isascii() else part.translate(spelling) for part in letters])))
+        rest = [part for part in parts if part not in found]
+        found.update(zip(rest, ids(full, rest)))
+        return [found[part] for part in parts]
+
+    parts_table = SegmentTable(segment_parts, capacity=TABLE_PARTS)
 
     def segment(words: list[bytes]) -> list[bytes]:
-        out = dict.fromkeys(words)
-        stems = {}
-        for word in words:
-            mark = word[-1:] if word[-1:] in marks else b""
-            stem = word[:-1] if mark else word
-            if stem.isascii() and stem.isalpha():
-                stems[word] = stem.lower(), mark
-        out.update((word, found + marks[mark]) for (word, (_, mark)), found
-                   in zip(stems.items(), ids(merges, [stem for stem, _ in stems.values()])))
-        rest = [word for word in words if word not in stems]
-        out.update(zip(rest, ids(full, rest)))
-        return list(out.values())
-
-    return SegmentTable(segment)
+        texts = [word.decode() for word in words]
+        cuts = [[text] if OTHER.search(text) or "<|" in text else PIECE.findall(text.lower()) for text in texts]
+        found = iter(parts_table.ids([part for cut in cuts for part in cut]))
+        return [b"".join(islice(found, len(cut))) for cut in cuts]
+
+    if full.get_vocab_size() > 1 << 16 or ids(full, [PROBE]) != [b"".join(segment(PROBE.encode().split()))]:
+        raise ValueError("the tokenizer must drop white space and case, cut as assumed and have at most 65,536 ids")
+    return SegmentTable(segment, capacity=TABLE_WORDS)
 
 
 def write_token_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -96,7 +113,7 @@ def write_token_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_
         shard, size, doc_ids, parts = 0, 0, [], []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                ids = table.encode(text.split()) + end
+                ids = table.encode(words_of(text)) + end
                 doc_ids.append(doc_id)
                 parts.append(ids)
                 size += len(ids) // 2

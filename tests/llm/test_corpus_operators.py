@@ -72,6 +72,20 @@ def test_token_shards_hold_the_tokenizer_s_ids(spark, docs, tmp_path):
     assert [row["start"] for row in rows] == [sum(len(r["tokens"]) // 4 for r in rows[:i]) for i in range(len(rows))]
 
 
+def test_word_table_equals_the_tokenizer_on_odd_strings():
+    """Made-up strings around everything that the tokenizer treats in its own way."""
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_file(token_shards.TOKENIZER)
+    plain, table, rng = Tokenizer.from_buffer(definition), token_shards.word_table(definition), random.Random(0)
+    parts = ["'", "'s", "'S", "'re", "'LL", "<|", "<|endoftext|>", "<|ENDOFTEXT|>", "é", "É", "E\u0301", "ß", "İ", "Σ", "a", "B",
+             "12", " ", "  ", "\n", "\x0b", "\x1c", "\0", "\xa0", "\u2003", "×", "÷", "ª", "µ", "²", "_", "-", ",", "!?", "🙂", "漢字"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        ids = np.frombuffer(table.encode(token_shards.words_of(text.encode())), "<u2").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_shards_are_balanced_and_keep_equal_texts_together(docs):
     rows = shard_balance.balance_shards(docs, shards=3).collect()
     loads = [sum(row["size"] for row in rows if row["shard"] == shard) for shard in range(3)]

@@ -17,38 +17,21 @@ from starloom.functions._col import ColumnOrName, as_column
 # An ISO date, optionally followed by one space and a wall-clock time
 # (HH:mm, HH:mm:ss or HH:mm:ss.fraction). Outer spaces are removed first.
 ISO_DATE_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 )
 
 
-def _calendar_date(valid: Column, year: Column, month: Column, day: Column) -> Column:
-    """The date when ``valid`` holds and (year, month, day) is a real calendar day, else NULL.
-
-    The parts are plain arithmetic (no CASE around them), so Spark shares
-    them between the tests and the result; make_date only ever sees a real
-    day, because CASE evaluates its value only when its test holds, so no
-    ANSI error can be raised.
-    """
-    plausible = valid & year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
-    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
-
-
 def iso_date(c: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd`` text, a date or a timestamp as a date.
 
     Text must be an ISO date, optionally followed by a time after a space;
     outer spaces are ignored. Other text (``unknown``, ``31/12/2020``,
     ``2021-02-30``, ``''``) gives NULL. Dates and timestamps pass through their
-    text form, so the same expression serves typed and untyped sources. The
-    checked digits are converted arithmetically, not with a date format.
+    text form, so the same expression serves typed and untyped sources.
     """
     text = F.trim(as_column(c).cast("string"))
-    year = F.substring(text, 1, 4).try_cast("int")
-    month = F.substring(text, 6, 2).try_cast("int")
-    day = F.substring(text, 9, 2).try_cast("int")
-    return _calendar_date(text.rlike(ISO_DATE_TEXT), year, month, day)
+    return F.when(text.rlike(ISO_DATE_TEXT), F.substring(text, 1, 10).try_cast("date"))
 
 
 def compact_date(c: ColumnOrName) -> Column:
@@ -59,12 +42,12 @@ def compact_date(c: ColumnOrName) -> Column:
     2051-01-01. Numbers go through bigint so that doubles read from text files
     (``2.0240101E7``) still parse.
     """
-    # Plain integer arithmetic instead of a per-value date-format parse.
+    # A filter on a date repeats its whole expression for every comparison. So it is kept short: long ones
+    # make methods that the JVM only interprets.
     v = as_column(c).try_cast("bigint")
-    year = F.floor(v / 10000).cast("int")
-    month = (F.floor(v / 100) % 100).cast("int")
-    day = (v % 100).cast("int")
-    return _calendar_date(v.between(10000101, 99991231), year, month, day)
+    text = v.cast("string")
+    iso = F.overlay(F.overlay(text, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
+    return F.when(v.between(10000101, 99991231), iso.try_cast("date"))
 
 
 def date_literal(value: str | _dt.date) -> Column:

@@ -62,13 +62,8 @@ def dates_outside(cols: Sequence[str], lo: DateBound = None, hi: DateBound = Non
     A bound may be a column such as ``current_date()`` for "today".
     """
     lo_c, hi_c = _bound(lo), _bound(hi)
-    checks = []
-    for c in cols:
-        if lo_c is not None:
-            checks.append(F.col(c) < lo_c)
-        if hi_c is not None:
-            checks.append(F.col(c) > hi_c)
-    return _any(checks)
+    first, last = (F.least(*cols), F.greatest(*cols)) if len(cols) > 1 else (F.col(cols[0]), F.col(cols[0]))
+    return _any([first < lo_c] * (lo_c is not None) + [last > hi_c] * (hi_c is not None))
 
 
 def out_of_order(first: str, laters: Sequence[str]) -> Column:

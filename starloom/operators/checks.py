@@ -68,7 +68,8 @@ def dates_outside(cols: Sequence[str], lo: DateBound = None, hi: DateBound = Non
 
 def out_of_order(first: str, laters: Sequence[str]) -> Column:
     """``first`` is after any later column; equal dates and NULL pass."""
-    return _any([F.col(first) > F.col(later) for later in laters])
+    earliest = F.least(*laters) if len(laters) > 1 else F.col(laters[0])
+    return _any([F.col(first) > earliest])
 
 
 def inconsistent(amount: str, qty: str, price: str, tolerance: float = 0.0) -> Column:

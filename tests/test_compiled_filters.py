@@ -12,3 +12,7 @@ def largest_method(df):
 
 def test_date_range_filter_is_compiled(spark, sf001):
     assert 0 < largest_method(exceptions.date_range_rows(spark, sf001)) <= LARGEST_COMPILED
+
+
+def test_date_order_filter_is_compiled(spark, sf001):
+    assert 0 < largest_method(exceptions.date_order_rows(spark, sf001)) <= LARGEST_COMPILED

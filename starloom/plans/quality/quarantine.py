@@ -72,6 +72,8 @@ def quarantine(spark: SparkSession, tables: Mapping[str, DataFrame], target: str
     bridges = [table for table, its in rules.items() if its[0].kind == ORPHAN]
 
     def write(table: str, marked: DataFrame) -> None:
+        # Both parts are read from here, so that cleaning, rules and joins run once.
+        marked = stored(marked, "quarantine-marked")
         write_parquet(marked.where("rule_id IS NULL").drop("rule_id"), layer_path(target, ACCEPTED, table))
         write_parquet(marked.where("rule_id IS NOT NULL"), layer_path(target, QUARANTINED, table))
 

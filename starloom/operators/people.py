@@ -72,7 +72,15 @@ def compared_people(records: DataFrame, record_id: str = "record_id") -> tuple[D
         shares = people.groupBy(f"{name}_name").agg((F.count(F.lit(1)) / max(total, 1)).alias(f"{name}_share"))
         people = people.join(stored(shares, f"{name}-names"), f"{name}_name")
     people = stored(people, "people-with-shares")
+    return people, stored(agreeing_pairs(people), "compared-people")
 
+
+def agreeing_pairs(people: DataFrame) -> DataFrame:
+    """The pairs of ``people`` with a common key, with moved birth dates too.
+
+    Stored people look small enough to broadcast, but their keys take up many
+    times that memory. So both sides are always shuffled.
+    """
     def keyed(shift: Column) -> DataFrame:
         """The people with their keys, and their birth dates moved."""
         moved = people.withColumn("shift", shift).withColumn("born", F.date_add("birth_date", F.col("shift")))
@@ -84,10 +92,9 @@ def compared_people(records: DataFrame, record_id: str = "record_id") -> tuple[D
     # Equal details are one row; as a pair of their own they stand for all pairs of their records.
     twins = (F.col("a.least") == F.col("b.least")) & (F.col("shift") == 0) & (F.col("a.records") > 1)
     count = F.when(twins, F.col("a.records") * (F.col("a.records") - 1) / 2).otherwise(F.col("a.records") * F.col("b.records"))
-    pairs = (one.join(other, "key").where((F.col("a.least") < F.col("b.least")) | twins)
-             .select(F.col("a.least").alias("a_id"), F.col("b.least").alias("b_id"), "shift", count.alias("pairs"), *agreement())
-             .distinct())
-    return people, stored(pairs, "compared-people")
+    return (one.hint("merge").join(other, "key").where((F.col("a.least") < F.col("b.least")) | twins)
+            .select(F.col("a.least").alias("a_id"), F.col("b.least").alias("b_id"), "shift", count.alias("pairs"), *agreement())
+            .distinct())
 
 
 def trusted_kinds(pairs: DataFrame, most_by_chance: float = MOST_BY_CHANCE) -> DataFrame:
@@ -117,6 +124,6 @@ def same_people(records: DataFrame, record_id: str = "record_id", most_by_chance
         (F.col("one") | (F.col("records") == 1)).alias("one")), "named-people")
     same = [F.col(c) == F.col(f"_{c}") for c in DETAILS if c != "gender"]
     known = records.select(record_id, *DETAILS).join(
-        named, [*same, F.col("gender").eqNullSafe(F.col("_gender"))], "left")
+        named.hint("merge"), [*same, F.col("gender").eqNullSafe(F.col("_gender"))], "left")
     return known.select(record_id, F.when(F.col("one") | (F.col(record_id) == F.col("least")), F.col("root"))
                         .otherwise(F.col(record_id)).alias("person_id"))

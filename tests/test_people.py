@@ -60,3 +60,9 @@ def test_incomplete_records_stay_alone(spark):
     found = dict(map(tuple, people.same_people(spark.createDataFrame(rows, SCHEMA)).collect()))
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6, 8: 6}
     assert people.same_people(spark.createDataFrame([], SCHEMA)).where(F.lit(True)).count() == 0
+
+
+def test_keys_of_people_are_never_broadcast(spark, records):
+    people_table, _ = people.compared_people(spark.createDataFrame(records, SCHEMA))
+    plan = people.agreeing_pairs(people_table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

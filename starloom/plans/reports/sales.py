@@ -163,15 +163,18 @@ def sales_unknown_products(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales customer ids that match no customer: lines and distinct orders.
 
-    Lines are first reduced to (customer, order) pairs, then to one row per
-    customer, so the anti-join runs between two customer-sized tables.
+    The unknown ids are found first, so that orders are told apart only for
+    the lines with such an id.
     """
-    per_order = sales.groupBy("customer_id", "order_num").agg(F.count(F.lit(1)).alias("_lines"))
-    per_customer = per_order.groupBy("customer_id").agg(
+    known = customers.select("customer_id", F.lit(False).alias("new")).where(F.col("customer_id").isNotNull())
+    ids = sales.select("customer_id", F.lit(True).alias("new")).unionByName(known).groupBy("customer_id")
+    unknown = bounded_broadcast(ids.agg(F.min("new").alias("new")).where("new").select(F.col("customer_id").alias("_unknown")),
+                                derived=True)
+    lines = sales.join(unknown, F.col("customer_id").eqNullSafe(F.col("_unknown")), "left_semi")
+    per_order = lines.groupBy("customer_id", "order_num").agg(F.count(F.lit(1)).alias("_lines"))
+    return per_order.groupBy("customer_id").agg(
         F.sum("_lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("orders")
     )
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return per_customer.join(known, "customer_id", "left_anti").select("customer_id", "lines", "orders")
 
 
 def sales_unknown_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from starloom.plans.reports.cube import revenue_cube
+from starloom.plans.reports.sales import unknown_customers
 
 
 def plan(df, capsys):
@@ -11,6 +12,16 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_orders_are_told_apart_for_unknown_customers_only(spark, capsys):
+    sales = spark.createDataFrame(
+        [(1, "A"), (1, "B"), (2, "C"), (2, "C"), (2, "D"), (None, "E"), (None, "E"), (3, None)],
+        "customer_id int, order_num string")
+    customers = spark.createDataFrame([(1,), (1,), (None,)], "customer_id int")
+    found = unknown_customers(sales, customers)
+    assert {tuple(row) for row in found.collect()} == {(2, 3, 2), (None, 2, 1), (3, 1, 1)}
+    assert "LeftSemi" in plan(found, capsys)
+
+
 def test_cube_repeats_no_customers(spark, capsys):
     sales = spark.createDataFrame(
         [("A", "P", 1, 5.0), ("A", "Q", 1, 2.0), ("B", "P", 1, 1.0), ("B", "P", 2, 4.0), ("C", "R", None, None)],

@@ -41,24 +41,29 @@ def row_width(df: DataFrame) -> int:
     return 8 + sum(_VALUE_BYTES.get(f.dataType.typeName(), 16) for f in df.schema.fields)
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` is under both bounds; each task sends one row of totals."""
+    if max_rows <= 0:
+        return False
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in _TEXT]
+    text_bytes = F.sum(reduce(add, texts, F.lit(0)).cast("bigint"))
+    rows, text = df.agg(F.count(F.lit(1)), F.coalesce(text_bytes, F.lit(0))).first()
+    return rows <= max_rows and rows * row_width(df) + text <= max_bytes
+
+
 def bounded_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT, derived: bool = False
 ) -> DataFrame:
     """Mark ``df`` for broadcast when its size is checked to be under both bounds.
 
-    Rows and text bytes are summed, each task sending one row of totals. Above
-    either bound the frame is stored and Spark plans a shuffle join. A
+    Above either bound the frame is stored and Spark plans a shuffle join. A
     ``derived`` frame takes joins to make, so it is stored first, and measured
     and joined from there.
     """
     if derived:
         df = stored(df, "lookup")
-    if max_rows > 0:
-        texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in _TEXT]
-        text_bytes = F.sum(reduce(add, texts, F.lit(0)).cast("bigint"))
-        rows, text = df.agg(F.count(F.lit(1)), F.coalesce(text_bytes, F.lit(0))).first()
-        if rows <= max_rows and rows * row_width(df) + text <= max_bytes:
-            return F.broadcast(df)
+    if fits_broadcast(df, max_rows, max_bytes):
+        return F.broadcast(df)
     return df if derived else stored(df, "lookup")
 
 
@@ -177,3 +182,14 @@ def combine_bridges(one: DataFrame, other: DataFrame, via: str) -> DataFrame:
     # Two joins, since adaptive execution splits hot keys of these but not of a full outer join.
     return one.join(other, via, "left").unionByName(
         other.join(one.select(via), via, "left_anti"), allowMissingColumns=True)
+
+
+def resolve_orders(orders: DataFrame, customers: DataFrame, keys: DataFrame, via: str, on: str) -> DataFrame:
+    """Each ``via`` and ``on`` that occur together, with all their keys from two lookups.
+
+    ``customers`` is looked up by ``on`` and ``keys`` by ``via``. A fact joined
+    to the result on both columns, NULL equal to NULL, is shuffled once instead
+    of once for each lookup.
+    """
+    pairs = orders.select(via, on).distinct()
+    return pairs.join(customers, on, "left").join(keys, via, "left")

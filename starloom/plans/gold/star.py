@@ -6,9 +6,10 @@ key is its newest row and a rerun reproduces every key.
 
 The fact starts from silver sales and drops no line. Both bridges are resolved
 to surrogates and combined first, so the sales are joined once on order_num;
-that table and the dimensions are broadcast after a size check. Beyond it they
-are stored and joined by a shuffle, in which a hot order, customer or product
-is split over several tasks.
+that table and the dimensions are broadcast after a size check. If there are
+too many customers for that, they are resolved for each order instead of each
+line, and the same join brings their keys. So the lines are shuffled once, and
+a hot order is split over several tasks.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.joins import (BROADCAST_ROW_LIMIT, bounded_broadcast, bridge_keys, combine_bridges,
-                                      resolve_key, resolve_via)
+                                      fits_broadcast, key_lookup, resolve_key, resolve_orders, resolve_via)
 from starloom.operators.keys import add_surrogate_key
 from starloom.plans.silver.entities import silver_from_extracts
-from starloom.runtime import run_concurrently
+from starloom.runtime import run_concurrently, stored
 
 # Sort order of each dimension's surrogate key; columns not listed follow.
 CUSTOMER_ORDER = ("customer_id", "created_date")
@@ -131,22 +133,26 @@ def sales_fact(
     options = {"versions": versions, "max_broadcast_rows": max_broadcast_rows}
     salesperson = ("order_num", dims["dim_salesperson"], "salesperson_id", "salesperson_key")
     discount = ("order_num", dims["dim_discount"], "discount_id", "discount_key")
+    customers = ("customer_id", "customer_sk", "customer_key")
+    products = (dims["dim_products"], "product_key", "product_sk", "product_key")
     if bucketed:
         fact = resolve_via(sales, salesperson_sales, *salesperson, **options)
         fact = resolve_via(fact, sales_discount, *discount, **options)
-    else:
-        keys = combine_bridges(bridge_keys(salesperson_sales, *salesperson, **options),
-                               bridge_keys(sales_discount, *discount, **options), "order_num")
+        fact = resolve_key(fact, dims["dim_customers"], *customers, **options)
+        return resolve_key(fact, *products, **options).select(*FACT_COLUMNS)
+    keys = combine_bridges(bridge_keys(salesperson_sales, *salesperson, **options),
+                           bridge_keys(sales_discount, *discount, **options), "order_num")
+    lookup = key_lookup(dims["dim_customers"], "customer_id", "customer_sk", versions)
+    if fits_broadcast(lookup, max_broadcast_rows):
         fact = sales.join(bounded_broadcast(keys, max_broadcast_rows, derived=True), "order_num", "left")
-    fact = resolve_key(
-        fact, dims["dim_customers"], "customer_id", "customer_sk", out="customer_key",
-        versions=versions, max_broadcast_rows=max_broadcast_rows,
-    )
-    fact = resolve_key(
-        fact, dims["dim_products"], "product_key", "product_sk", out="product_key",
-        versions=versions, max_broadcast_rows=max_broadcast_rows,
-    )
-    return fact.select(*FACT_COLUMNS)
+        fact = resolve_key(fact, dims["dim_customers"], *customers, **options)
+    else:
+        lookup = stored(lookup.withColumnRenamed("customer_sk", "customer_key"), "lookup")
+        found = resolve_orders(sales, lookup, keys, "order_num", "customer_id").withColumnsRenamed(
+            {"order_num": "_order", "customer_id": "_customer"})
+        fact = sales.join(found, F.col("order_num").eqNullSafe(F.col("_order"))
+                         & F.col("customer_id").eqNullSafe(F.col("_customer")), "left")
+    return resolve_key(fact, *products, **options).select(*FACT_COLUMNS)
 
 
 def build_gold(silver: Mapping[str, DataFrame], versions: str = "all") -> dict[str, DataFrame]:

@@ -1,5 +1,7 @@
 """Hot keys: a third of all lines on one order and one customer."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +106,19 @@ def test_hot_and_null_children_are_split(hot_session, capsys, monkeypatch):
     flagged = checks.flag_orphans(child, [(parent, "k", "k")])
     assert split_joins(flagged, capsys) == 1
     assert flagged.where("_orphan_0").count() == 10000 + 5000
+
+
+def test_lines_are_shuffled_once_for_all_large_lookups(hot_session, capsys):
+    sales, dims, sp, dk = tables(hot_session)
+    # Made-up gaps: lines without a customer, with an unknown one, and without an order.
+    sales = sales.withColumn("customer_id", F.when(F.col("customer_id") == 7, F.lit(None)).when(
+        F.col("customer_id") == 10, F.lit(-1)).otherwise(F.col("customer_id")))
+    sales = sales.withColumn("order_num", F.when(F.col("order_num") != "SO5", F.col("order_num")))
+    dims["dim_customers"] = dims["dim_customers"].union(hot_session.createDataFrame([(6001, 8)], "a bigint, b int"))
+    large = sales_fact(sales, dims, sp, dk, max_broadcast_rows=100)
+    capsys.readouterr()
+    large.explain(mode="formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^]]*sales_amount", capsys.readouterr().out)
+    assert len(shuffles) == 1
+    small = sales_fact(sales, dims, sp, dk)
+    assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0

@@ -18,6 +18,8 @@ from starloom.functions.dates import date_literal
 from starloom.functions.text import has_outer_spaces
 from starloom.operators.joins import bounded_broadcast
 
+WHOLE_NUMBERS = ("byte", "short", "integer", "long")
+
 DateBound = _dt.date | str | Column | None
 
 
@@ -133,11 +135,36 @@ def flag_orphans(
     return out
 
 
+def _without_gaps(parent: DataFrame, parent_on: str) -> tuple[int, int] | None:
+    """The first and last of a parent's whole-number keys if it has all between, else None."""
+    if parent.schema[parent_on].dataType.typeName() not in WHOLE_NUMBERS:
+        return None
+    key = F.col(parent_on)
+    first, last, n = parent.agg(F.min(key), F.max(key), F.countDistinct(key)).first()
+    return (first, last) if n and last - first + 1 == n else None
+
+
+def _orphaned(child: DataFrame, parents: Sequence[tuple[DataFrame, str, str]]) -> tuple[DataFrame, Column, list[str]]:
+    """The child rows, whether one is orphaned from any parent, and the helper columns this needs.
+
+    Surrogate keys run from 1 without gaps, so that their bounds tell which
+    values exist. Only other keys are looked up by a join.
+    """
+    missing, others = [], []
+    for parent, child_on, parent_on in parents:
+        bounds = _without_gaps(parent, parent_on)
+        if bounds and child.schema[child_on].dataType.typeName() in WHOLE_NUMBERS:
+            missing.append(~F.coalesce(F.col(child_on).between(*bounds), F.lit(False)))
+        else:
+            others.append((parent, child_on, parent_on))
+    flags = [f"_orphan_{i}" for i in range(len(others))]
+    return flag_orphans(child, others), _any([*missing, *map(F.col, flags)]), flags
+
+
 def orphans_any(child: DataFrame, parents: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Rows missing from at least one parent, each reported once."""
-    flagged = flag_orphans(child, parents)
-    flags = [f"_orphan_{i}" for i in range(len(parents))]
-    return flagged.where(_any([F.col(f) for f in flags])).drop(*flags)
+    flagged, orphaned, flags = _orphaned(child, parents)
+    return flagged.where(orphaned).drop(*flags)
 
 
 # Counters: one row (checked, violations).
@@ -198,6 +225,5 @@ def count_orphans(child: DataFrame, parents: Sequence[tuple[DataFrame, str, str]
             F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("checked"),
             F.coalesce(F.sum(F.col("rows") * F.col("unknown")), F.lit(0)).cast("bigint").alias("violations"),
         )
-    flagged = flag_orphans(child, parents)
-    flags = [F.col(f"_orphan_{i}") for i in range(len(parents))]
-    return count_rows_violating(flagged, _any(flags))
+    flagged, orphaned, _ = _orphaned(child, parents)
+    return count_rows_violating(flagged, orphaned)

@@ -1,7 +1,9 @@
 """Checks and reports whose work on large tables is spared by exact shortcuts."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.checks import count_orphans, orphans_any
 from starloom.plans.reports.cube import revenue_cube
 from starloom.plans.reports.sales import unknown_customers
 
@@ -12,6 +14,20 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
+@pytest.mark.parametrize("gap", [False, True])
+def test_keys_without_gaps_are_checked_by_their_bounds(spark, capsys, gap):
+    people = spark.range(1, 101).where("id != 50" if gap else "true").withColumnRenamed("id", "sk")
+    goods = spark.range(1, 11).withColumnRenamed("id", "sk")
+    rows = [(1, 1), (50, 2), (None, 3), (0, 4), (101, 5), (100, 11), (100, None), (None, None), (7, 10)]
+    facts = spark.createDataFrame(rows, "person bigint, good int")
+    parents = [(people, "person", "sk"), (goods, "good", "sk")]
+    found = orphans_any(facts, parents)
+    expected = [row for row in rows if row not in [(1, 1), (7, 10)] and (gap or row != (50, 2))]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    assert count_orphans(facts, parents).first() == (len(rows), len(expected))
+    assert ("Join" in plan(found, capsys)) == gap
+
+
 def test_orders_are_told_apart_for_unknown_customers_only(spark, capsys):
     sales = spark.createDataFrame(
         [(1, "A"), (1, "B"), (2, "C"), (2, "C"), (2, "D"), (None, "E"), (None, "E"), (3, None)],

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators.checks import count_orphans, orphans_any
 from starloom.plans.reports.cube import revenue_cube
 from starloom.plans.reports.sales import unknown_customers
+from starloom.sources.files import write_parquet
 
 
 def plan(df, capsys):
@@ -54,3 +55,9 @@ def test_cube_repeats_no_customers(spark, capsys):
     assert rows["y", "N", True, False, False] == (2.0, 1, 1)
     repeated = [line for line in plan(found, capsys).splitlines() if "Expand" in line]
     assert repeated and not any("customer_id" in line for line in repeated)
+
+
+def test_layer_tables_are_packed_tightly(spark, tmp_path):
+    write_parquet(spark.range(10), str(tmp_path / "table"))
+    assert list((tmp_path / "table").glob("*.zstd.parquet"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 10

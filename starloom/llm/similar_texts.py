@@ -31,6 +31,8 @@ WORDS = 5
 PERCENT = 75
 ORDERS = 3
 PARITY_WORDS = 8
+FINE_WORDS = 128  # parities of more buckets, which also tell long sets apart
+SKETCH = 16
 UNSEEN = 99  # the class of shingles whose number of texts isn't looked up: last in every order
 
 
@@ -65,15 +67,20 @@ def leading(keys: np.ndarray, classes: np.ndarray, count: int) -> list[np.ndarra
 
 
 def parities(keys: np.ndarray) -> np.ndarray:
-    """Whether each of a few hundred hash buckets holds an odd number of shingles, packed.
+    """Whether each of FINE_WORDS * 64 hash buckets holds an odd number of shingles, packed.
 
     The bits in which two sets differ are at most as many as the shingles that
     only one of them has.
     """
-    odd = np.bincount((mixed(keys) >> np.uint64(20)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((mixed(keys) >> np.uint64(20)) % np.uint64(64 * FINE_WORDS), minlength=64 * FINE_WORDS) & 1
     return np.packbits(odd.astype(bool)).view("int64")
 
 
+def coarse(fine: np.ndarray) -> np.ndarray:
+    """The same parities for PARITY_WORDS * 64 larger buckets."""
+    return np.bitwise_xor.reduce(fine.reshape(-1, PARITY_WORDS))
+
+
 def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ``n_shingles`` and, if it can link with any other, its set and leading shingles.
 
@@ -85,6 +92,7 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def describe(table: pa.Table, shared: pa.Table) -> pa.Table:
         known = SharedKeys(shared, n)
         sizes, digests, sets, firsts, odd, common = [], [], [], [[] for _ in range(ORDERS)], [], []
+        none = np.empty(0, "int64")
         texts = utf8(table["text"].combine_chunks())
         for text in texts:
             keys = shingles(text)
@@ -97,29 +105,37 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             sizes.append(len(even))
             digests.append(hashlib.md5(keys.tobytes()).hexdigest() if possible else None)
             sets.append(keys.view("int64"))
-            odd.append(parities(keys))
+            odd.append(parities(keys) if possible else none)
             common.append(float(classes[classes != UNSEEN].sum()) / max(1, len(keys)))
             for order, first in enumerate(leading(keys, classes, len(keys) - least + 1)):
                 firsts[order].append(first.view("int64"))
         return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
                          "text_md5": pa.array([hashlib.md5(text).hexdigest() for text in texts], pa.string()),
                          "digest": pa.array(digests, pa.string()), "commonness": pa.array(common, pa.float64()),
-                         "shingles": list_column(sets, "int64"), "parities": list_column(odd, "int64"),
+                         "shingles": list_column(sets, "int64"), "fine": list_column(odd, "int64"),
+                         "parities": list_column([coarse(bits) if len(bits) else bits for bits in odd], "int64"),
                          **{f"first_{i}": list_column(found, "int64") for i, found in enumerate(firsts)}})
 
     firsts = ", ".join(f"first_{i} array<long>" for i in range(ORDERS))
     shared = shared_keys(blocks, n, lambda text: looked_up(shingles(text)))
     return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         describe, "doc_id long, n_shingles long, text_md5 string, digest string, commonness double, "
-                  f"shingles array<long>, parities array<long>, {firsts}")
+                  f"shingles array<long>, fine array<long>, parities array<long>, {firsts}")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of set numbers whose similarity reaches the threshold.
 
-    They must share a leading shingle in every order before all shingles are compared.
+    Their parities must leave room for a link, and they must share a leading
+    shingle in every order, before all shingles are compared.
     """
     firsts = [f"first_{i}" for i in range(ORDERS)]
+    bits = sets.select("node", "n_shingles", "fine")
+    near = pairs.join(bits.alias("one"), F.col("a") == F.col("one.node")).join(
+        bits.alias("other"), F.col("b") == F.col("other.node"))
+    differing = F.aggregate(F.zip_with("one.fine", "other.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    pairs = near.where(room_for(differing, F.col("one.n_shingles"), F.col("other.n_shingles"))).select("a", "b")
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in (*firsts, "shingles")))
@@ -132,13 +148,35 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(common * 100 >= union * PERCENT).select("a", "b")
 
 
+def room_for(differing: Column, size: Column, other_size: Column) -> Column:
+    """Whether sets of these sizes can link if at least so many shingles are in only one of them."""
+    return differing * (100 + PERCENT) <= (size + other_size) * (100 - PERCENT)
+
+
 def may_link(one: str, other: str) -> Column:
     """Whether sizes and parities leave room for a link between two sets."""
     sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
     differing = reduce(add, (F.bit_count(F.get(f"{one}.parities", F.lit(i)).bitwiseXOR(
         F.get(f"{other}.parities", F.lit(i)))) for i in range(PARITY_WORDS)))
-    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT)
-            & (differing * (100 + PERCENT) <= (sizes[0] + sizes[1]) * (100 - PERCENT)))
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & room_for(differing, *sizes)
+
+
+def open_pairs(leads: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets with different roots that share a leading shingle and may link.
+
+    Long texts share hundreds of leading shingles, of which the smallest is
+    enough. Each set's smallest ones are at hand, so a pair is passed over at a
+    shingle if these have a smaller one in common. Few pairs come up twice, and
+    none is lost. ``leads`` has a row for each set's ``key``.
+    """
+    sketch = sets.select("node", F.slice(F.array_sort("first_0"), 1, SKETCH).alias("sketch"))
+    left = leads.join(sketch, F.col("one.node") == F.col("node")).select("key", "one", "root", "sketch")
+    right = left.select(F.col("key").alias("other_key"), F.col("one").alias("other"), F.col("root").alias("other_root"),
+                        F.col("sketch").alias("other_sketch"))
+    smallest = F.array_min(F.array_intersect("sketch", "other_sketch"))
+    return (left.join(right, (F.col("key") == F.col("other_key")) & (F.col("root") < F.col("other_root"))
+                      & may_link("one", "other") & (F.coalesce(smallest, "key") >= F.col("key")))
+            .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")))
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
@@ -161,16 +199,13 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
     placed = (leads.withColumn("node", F.col("one.node")).join(roots, "node", "left")
               .select("key", "one", F.coalesce("root", "node").alias("root")))
-    # Long texts share hundreds of leading shingles. Of those that the same sets have, one brings all their pairs.
+    # Of leading shingles that the same sets have, the smallest brings all their pairs.
     hashes = F.xxhash64("one.node"), F.xxhash64(F.lit(1), "one.node")
     split = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
                                        *(F.bit_xor(value).alias(f"hash_{i}") for i, value in enumerate(hashes)))
              .where("low < high").groupBy("n", "hash_0", "hash_1").agg(F.min("key").alias("key")).select("key"))
     left = stored(placed.join(split, "key", "left_semi"), "open-leads")
-    right = left.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"))
-    pairs = (left.join(right, (left["key"] == right["key"]) & (F.col("root") < F.col("other_root"))
-                       & may_link("one", "other"))
-             .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
+    pairs = open_pairs(left, sets).distinct()
     return connected_components(links.unionByName(verified(pairs, sets)))
 
 

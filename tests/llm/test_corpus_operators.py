@@ -345,3 +345,16 @@ def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     assert set(columns) - {"text"} < set(result.columns)
     assert 100 < result.count() < 200
+
+
+def test_long_similar_texts_meet_about_once(spark):
+    """Sets with hundreds of common leading shingles are one pair, not one for each shingle."""
+    rng = np.random.default_rng(3)
+    keys = rng.integers(-2 ** 62, 2 ** 62, 400)
+    rows = [(node, 1200, rng.permutation(keys)[:300].tolist(), [0] * similar_texts.PARITY_WORDS) for node in range(4)]
+    sets = spark.createDataFrame(rows, "node long, n_shingles int, first_0 array<long>, parities array<long>")
+    leads = sets.select(F.explode("first_0").alias("key"), F.struct("node", "n_shingles", "parities").alias("one"),
+                        F.col("node").alias("root"))
+    pairs = [tuple(row) for row in similar_texts.open_pairs(leads, sets).collect()]
+    assert set(pairs) == {(a, b) for a in range(4) for b in range(a + 1, 4)}
+    assert len(pairs) < 10

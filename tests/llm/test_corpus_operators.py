@@ -264,6 +264,17 @@ def test_strings_around_a_common_passage_are_spread(spark):
     assert len(sizes) == n and max(sizes) < 2 * sum(sizes) / n
 
 
+def test_strings_to_compare_are_sent_compressed(spark):
+    """Made-up texts with two copies each, so that all of their strings are compared."""
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(WORDS, k=600)) for _ in range(200)]
+    rows = [(i, text) for i, text in enumerate(texts + texts)]
+    blocks, n = text_blocks(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    columns = ("data", "lengths", "least", "spread")
+    sent = repeated_passages.strings_to_compare(blocks, n).agg(F.sum(sum(F.length(c) for c in columns))).first()[0]
+    assert 0 < sent < 2.5 * sum(len(text.encode()) for _, text in rows)
+
+
 def test_personal_data_spans_and_masks(spark):
     """Made-up addresses and numbers."""
     texts = ["a@b.com%x@y.zz", "😀 1.2.3.4.5.6.7.8 999.1.1.1 x 4242 4242 4242 4242", "+1 (017) 555-7713--", None, "",

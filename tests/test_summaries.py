@@ -99,3 +99,11 @@ def test_sequences_equal_a_plain_search(spark):
     assert {tuple(row["products"]): row["customers"] for row in found} == want and max(map(len, want)) > 2
     assert all(row["share"] == row["customers"] / len(days) for row in found)
     assert sequences.frequent_sequences(spark.createDataFrame([], SALES)).count() == 0
+
+
+def test_sequences_do_not_try_every_set_of_products_bought_together(spark):
+    day, basket = dt.date(2024, 1, 1), [f"p{n:02}" for n in range(40)]
+    rows = [(customer, day, product, 1.0) for customer in range(4) for product in basket]
+    rows += [(customer, day + dt.timedelta(1), "last", 1.0) for customer in range(4)]
+    found = sequences.frequent_sequences(spark.createDataFrame(rows, SALES), 0.5).collect()
+    assert sorted((*row["products"], row["customers"]) for row in found) == [(product, "last", 4) for product in basket]
